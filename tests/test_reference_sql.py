@@ -10,8 +10,10 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck
-from wicketline.operators import catalog, clean, matches, players, teams, venues
+from wicketline.operators import catalog, clean, documents, live, matches, players, teams, venues
 from wicketline.plans import features as J
+from wicketline.plans import ingest as IJ
+from wicketline.plans import live as LJ
 
 CASES = {
     "parse_match_dates": (J.parse_match_dates_job, clean.PARSE_MATCH_DATES_SQL),
@@ -51,6 +53,13 @@ CASES = {
     "match_team_rates": (J.match_team_rates_job, matches.MATCH_TEAM_RATES_SQL),
     "point_in_time_team_rates": (J.point_in_time_team_rates_job,
                                  teams.POINT_IN_TIME_TEAM_RATES_SQL),
+    "flatten_match_documents": (IJ.flatten_match_documents_job,
+                                documents.FLATTEN_MATCH_DOCUMENTS_SQL),
+    "filter_matches": (IJ.filter_matches_job, documents.FILTER_MATCHES_SQL),
+    "live_events": (LJ.live_events_job, live.LIVE_EVENTS_SQL),
+    "merge_live_feeds": (LJ.merge_live_feeds_job, live.MERGE_LIVE_FEEDS_SQL),
+    "live_latest_board": (LJ.live_latest_board_job, live.LIVE_LATEST_BOARD_SQL),
+    "live_feed_rejects": (LJ.live_feed_rejects_job, live.LIVE_FEED_REJECTS_SQL),
 }
 
 
