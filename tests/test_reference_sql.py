@@ -69,3 +69,26 @@ def test_job_equals_reference_sql(spark, name, scale):
     job, sql = CASES[name]
     src = data_dir(scale)
     assert_same_rows(job(spark, src), duck(src).sql(sql))
+
+
+REQUEST_CASES = {
+    "request_par_lookup": "REQUEST_PAR_LOOKUP_SQL",
+    "request_rates_lookup": "REQUEST_RATES_LOOKUP_SQL",
+    "request_phase_profile": "REQUEST_PHASE_PROFILE_SQL",
+    "request_roster_strength": "REQUEST_ROSTER_STRENGTH_SQL",
+    "prematch_requests": "PREMATCH_REQUESTS_SQL",
+    "request_quality_check": "REQUEST_QUALITY_CHECK_SQL",
+    "batter_request_features": "BATTER_REQUEST_FEATURES_SQL",
+    "filter_known": "FILTER_KNOWN_SQL",
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(REQUEST_CASES))
+def test_request_job_equals_reference_sql(spark, name, scale):
+    from wicketline.operators import requests as R
+    from wicketline.plans import requests as RJ
+
+    job = getattr(RJ, f"{name}_job")
+    src = data_dir(scale)
+    assert_same_rows(job(spark, src), duck(src).sql(getattr(R, REQUEST_CASES[name])))
