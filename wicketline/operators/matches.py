@@ -229,9 +229,9 @@ def match_features(
         .fillna(0.5, subset=["venue_toss_wr", "venue_chase_wr", "t1_wr", "t2_wr", "t1_h2h_wr"])
         .fillna(0.0, subset=["wr_diff"])
     )
-    out = with_differentials(out).select("match_id", "date", *WINNER_FEATURES, "target")
-    # Rows with any missing feature (an unknown venue code) cannot train.
-    return out.dropna(subset=WINNER_FEATURES)
+    # A match with no venue has no venue code; -1 keeps it as its own value.
+    out = out.fillna(-1, subset=["venue_enc", "t1_enc", "t2_enc"])
+    return with_differentials(out).select("match_id", "date", *WINNER_FEATURES, "target")
 
 
 

@@ -247,9 +247,10 @@ def encode_labels_job(spark: SparkSession, src: str) -> DataFrame:
 
 
 def match_feature_table(spark: SparkSession, src: str, point_in_time: bool = False,
-                        features: DataFrame | None = None) -> DataFrame:
+                        features: DataFrame | None = None,
+                        deliveries: DataFrame | None = None) -> DataFrame:
     """The 49-feature match table; ``point_in_time`` uses prior-only rates."""
-    c = clean(spark, src)
+    c = deliveries if deliveries is not None else clean(spark, src)
     t = MatchTables(spark, src, c)
     feats = features if features is not None else P.player_features(c, MILESTONE)
     roster = P.roster_strength(feats)

@@ -28,6 +28,7 @@ def build_session(
     shuffle_partitions: int = 8,
     checkpoint_dir: str | None = None,
     extra_conf: dict[str, str] | None = None,
+    driver_memory: str = "8g",
 ) -> SparkSession:
     """Create (or reuse) a session with the package defaults.
 
@@ -38,6 +39,8 @@ def build_session(
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    # In local mode the driver JVM runs every task, so it needs the memory.
+    conf["spark.driver.memory"] = driver_memory
     if checkpoint_dir:
         conf["spark.checkpoint.dir"] = checkpoint_dir
     conf.update(extra_conf or {})
