@@ -133,11 +133,25 @@ def load_model(spark: SparkSession, src: str, name: str, tag: str = ""):
 
 # --- training ------------------------------------------------------------
 
-def _split_parts(df: DataFrame, split: DataFrame, dataset: str, key: list[str]):
+def _staged(spark: SparkSession, src: str, rows: DataFrame, dataset: str, tag: str = ""):
+    """Write the flagged training table once, read it back and cut it in two.
+
+    Every fit, count and evaluation then scans the written table instead of
+    recomputing the feature plan, and a lost executor costs one scan.
+    """
+    root = storage.job_dir(spark, "training" + (f"_{tag}" if tag else ""), src)
+    staged = spark.read.parquet(storage.write_stage(rows, f"{root}/{dataset}"))
+    return staged.where(F.col("is_test") == 0), staged.where(F.col("is_test") == 1)
+
+
+def _split_parts(df: DataFrame, split: DataFrame, dataset: str, key: list[str],
+                 spark: SparkSession | None = None, src: str | None = None, tag: str = ""):
     s = split.where(F.col("dataset") == dataset).drop("dataset")
     if "batter" not in key:
         s = s.drop("batter")
     rows = df.join(s, key)
+    if spark is not None:
+        return _staged(spark, src, rows, dataset, tag)
     return rows.where(F.col("is_test") == 0), rows.where(F.col("is_test") == 1)
 
 
@@ -176,10 +190,11 @@ def train_winner(spark: SparkSession, src: str, cfg: StackConfig = DEFAULT_CONFI
     data = data or Datasets(spark, src)
     feats = data.winner(point_in_time)
     if point_in_time:
-        ranked = latest_share(feats, TEST_SHARE)
-        train, test = ranked.where("is_test = 0"), ranked.where("is_test = 1")
+        train, test = _staged(spark, src, latest_share(feats, TEST_SHARE), "winner_by_date",
+                              tag)
     else:
-        train, test = _split_parts(feats, split_table(data), "winner", ["match_id"])
+        train, test = _split_parts(feats, split_table(data), "winner", ["match_id"], spark, src,
+                                   tag)
     train, test = train.persist(), test.persist()
     model = None if point_in_time else load_model(spark, src, "winner", tag)
     if model is None:
@@ -212,7 +227,7 @@ def train_runs(spark: SparkSession, src: str, cfg: StackConfig = DEFAULT_CONFIG,
                data: Datasets | None = None, tag: str = ""):
     data = data or Datasets(spark, src)
     key = ["match_id", "batter"]
-    train, test = _split_parts(data.players(), split_table(data), "runs", key)
+    train, test = _split_parts(data.players(), split_table(data), "runs", key, spark, src, tag)
     train, test = train.persist(), test.persist()
     model = load_model(spark, src, "runs", tag)
     if model is None:
@@ -241,7 +256,8 @@ def train_quick(spark: SparkSession, src: str, cfg: StackConfig = DEFAULT_CONFIG
     data = data or Datasets(spark, src)
     players = data.players()
     weight = class_weights(players).first()["weight"]
-    train, test = _split_parts(players, split_table(data), "quick_out", ["match_id", "batter"])
+    train, test = _split_parts(players, split_table(data), "quick_out", ["match_id", "batter"],
+                               spark, src, tag)
     train, test = train.persist(), test.persist()
     model = load_model(spark, src, "quick_out", tag)
     if model is None:
