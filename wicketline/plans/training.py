@@ -195,7 +195,6 @@ def train_winner(spark: SparkSession, src: str, cfg: StackConfig = DEFAULT_CONFI
     else:
         train, test = _split_parts(feats, split_table(data), "winner", ["match_id"], spark, src,
                                    tag)
-    train, test = train.persist(), test.persist()
     model = None if point_in_time else load_model(spark, src, "winner", tag)
     if model is None:
         model = fit_stack(train, M.WINNER_FEATURES, "target", ["match_id"], "classifier", cfg)
@@ -228,7 +227,6 @@ def train_runs(spark: SparkSession, src: str, cfg: StackConfig = DEFAULT_CONFIG,
     data = data or Datasets(spark, src)
     key = ["match_id", "batter"]
     train, test = _split_parts(data.players(), split_table(data), "runs", key, spark, src, tag)
-    train, test = train.persist(), test.persist()
     model = load_model(spark, src, "runs", tag)
     if model is None:
         model = fit_stack(train, RUNS_FEATURES, "runs_scored", ["match_id", "batter", "batting_team"],
@@ -255,12 +253,12 @@ def train_quick(spark: SparkSession, src: str, cfg: StackConfig = DEFAULT_CONFIG
                 data: Datasets | None = None, tag: str = ""):
     data = data or Datasets(spark, src)
     players = data.players()
-    weight = class_weights(players).first()["weight"]
     train, test = _split_parts(players, split_table(data), "quick_out", ["match_id", "batter"],
                                spark, src, tag)
-    train, test = train.persist(), test.persist()
     model = load_model(spark, src, "quick_out", tag)
     if model is None:
+        # Weighted on the whole player table, before the split.
+        weight = class_weights(players).first()["weight"]
         model = fit_weighted_boost(train, QUICK_OUT_FEATURES, "quick_out", weight, cfg)
         save_model(model, model_dir(spark, src, "quick_out", tag))
     return model, train, test
@@ -304,13 +302,22 @@ def model_roundtrip_job(spark: SparkSession, src: str, data: Datasets | None = N
 
 # --- batch scoring -------------------------------------------------------
 
+def trained_model(spark: SparkSession, src: str, name: str):
+    """The latest saved model of ``name``, training it first when none is saved."""
+    model = load_model(spark, src, name)
+    if model is None:
+        train = {"winner": train_winner, "runs": train_runs, "quick_out": train_quick}[name]
+        model = train(spark, src)[0]
+    return model
+
+
 def score_requests(spark: SparkSession, src: str, requests: DataFrame | None = None,
                    tables: ScoringTables | None = None) -> tuple[DataFrame, DataFrame]:
     """(winner scores, batter scores) for a request table."""
     requests = requests if requests is not None else read_requests(spark, src)
     tables = tables or ScoringTables.from_source(spark, src)
     look = RequestLookups(requests, tables)
-    winner = train_winner(spark, src)[0]
+    winner = trained_model(spark, src, "winner")
     probs = winner.transform(look.match_features).select(
         "request_id", (vector_to_array("probability")[1] * 100.0).alias("prob_t1"))
     base = R.distinct_requests(requests).select("request_id").join(look.par, "request_id").join(
@@ -321,9 +328,9 @@ def score_requests(spark: SparkSession, src: str, requests: DataFrame | None = N
         F.when(F.col("reason").isNull(), 100.0 - F.col("prob_t1")).alias("prob_t2"),
         "par", "reason")
     bf = with_codes(look.batter_features, tables.codes, "batter", "team1", "team2", "venue")
-    runs = train_runs(spark, src)[0].transform(bf).select(
+    runs = trained_model(spark, src, "runs").transform(bf).select(
         "request_id", "batter", F.greatest(F.col("prediction"), F.lit(0.0)).alias("expected_runs"))
-    qo = train_quick(spark, src)[0].transform(bf).select(
+    qo = trained_model(spark, src, "quick_out").transform(bf).select(
         "request_id", "batter", F.col("prediction").cast("int").alias("quick_out"))
     return winners, runs.join(qo, ["request_id", "batter"])
 

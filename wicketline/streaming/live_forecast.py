@@ -78,9 +78,8 @@ def run_live_forecast(spark: SparkSession, src: str, landing_dir: str, state_dir
     """Start the forecast stream; feature tables and models are prepared first."""
     if storage.latest_version(spark, f"{PL.tables_dir(spark, src)}/player_snapshot") is None:
         PL.publish_feature_tables(spark, src)
-    TR.train_winner(spark, src)
-    TR.train_runs(spark, src)
-    TR.train_quick(spark, src)
+    for name in ("winner", "runs", "quick_out"):
+        TR.trained_model(spark, src, name)
 
     def on_batch(s: SparkSession, batch_id: int, touched: list[int]) -> None:
         score_board(s, src, state_dir, batch_id)
