@@ -16,11 +16,17 @@ which never changes the result.
 from __future__ import annotations
 
 import difflib
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The module is self-contained, so its functions travel to the Python
+# workers by value: executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 BEST = T.StructType([
     T.StructField("choice", T.StringType()),
     T.StructField("score", T.DoubleType()),
