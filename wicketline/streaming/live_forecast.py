@@ -49,10 +49,16 @@ def live_requests(board: DataFrame, resolved: DataFrame, projection: DataFrame,
     )
 
 
-def score_board(spark: SparkSession, src: str, state_dir: str, batch_id: int) -> None:
+def catalog_stage(spark: SparkSession, src: str) -> str:
+    """Write the resolution choices once per source; batches read the written copy."""
+    root = storage.job_dir(spark, "live_catalog", src)
+    return storage.write_stage(entity_catalog(clean(spark, src)), root)
+
+
+def score_board(spark: SparkSession, src: str, state_dir: str, batch_id: int,
+                catalog_path: str | None = None) -> None:
     board = live_board.read_board(spark, state_dir)
-    c = clean(spark, src)
-    catalog = entity_catalog(c)
+    catalog = spark.read.parquet(catalog_path or catalog_stage(spark, src))
     tables = PL.published_scoring_tables(spark, src)
     resolved = resolve_board(board, catalog)
     projection = L.live_projection(board, resolved, tables.par)
@@ -80,9 +86,10 @@ def run_live_forecast(spark: SparkSession, src: str, landing_dir: str, state_dir
         PL.publish_feature_tables(spark, src)
     for name in ("winner", "runs", "quick_out"):
         TR.trained_model(spark, src, name)
+    catalog_path = catalog_stage(spark, src)
 
     def on_batch(s: SparkSession, batch_id: int, touched: list[int]) -> None:
-        score_board(s, src, state_dir, batch_id)
+        score_board(s, src, state_dir, batch_id, catalog_path)
 
     return live_board.run_live_board(spark, landing_dir, state_dir, checkpoint_dir,
                                      processing_time=processing_time, on_batch=on_batch)
