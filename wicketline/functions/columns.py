@@ -33,10 +33,26 @@ def ratio(num: str | Column, den: str | Column, default: float = 0.0) -> Column:
     )
 
 
+# Loose shape of each pattern: every text a pattern can read matches its
+# shape, so a shape check first skips parse attempts that would only fail
+# (a failed parse is far costlier than a regular-expression test).
+DATE_SHAPES = {
+    "yyyy-MM-dd": r"^[0-9]+-[0-9]+-[0-9]+$",
+    "yyyy-MM-dd HH:mm:ss": r"^[0-9]+-[0-9]+-[0-9]+ [0-9]+:[0-9]+:[0-9]+$",
+    "dd/MM/yyyy": r"^[0-9]+/[0-9]+/[0-9]+$",
+    "yyyy/MM/dd": r"^[0-9]+/[0-9]+/[0-9]+$",
+    "MMM dd, yyyy": r"^[A-Za-z]+ [0-9]+, [0-9]+$",
+}
+
+
 def parse_date_text(c: str | Column, patterns=DATE_PATTERNS) -> Column:
     """Date read by the first matching pattern, after trimming; else null."""
     text = F.trim(col_(c))
-    return F.coalesce(*[F.try_to_date(text, p) for p in patterns])
+    return F.coalesce(*[
+        F.when(text.rlike(DATE_SHAPES[p]), F.try_to_date(text, p)) if p in DATE_SHAPES
+        else F.try_to_date(text, p)
+        for p in patterns
+    ])
 
 
 def is_t20(fmt: str | Column) -> Column:
