@@ -50,23 +50,24 @@ def read_lines(spark: SparkSession, state_dir: str, buckets: list[int] | None =
     return lines
 
 
-def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str) -> list[int]:
+def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str) -> int:
     """Log one micro-batch and rebuild the contributions of its polls.
 
     Every write appends: a committed append is never half visible, and a
     batch replayed after a restart only adds identical rows, which readers
-    drop.  Returns the touched poll ids.
+    drop.  Returns the number of poll buckets touched (0 for an empty batch).
     """
     lines = L.distinct_lines(batch).withColumn(
         "pbucket", F.floor(F.col("poll_id") / POLL_BUCKET).cast("long")).persist()
     try:
         lines.write.mode("append").partitionBy("pbucket").parquet(_log(state_dir, "lines"))
-        touched = [r["poll_id"] for r in lines.select("poll_id").distinct().collect()]
+        # Only the bucket numbers reach the driver (for partition pruning);
+        # the touched polls stay a DataFrame however large the batch.
+        buckets = sorted(r["pbucket"] for r in lines.select("pbucket").distinct().collect())
+        touched = len(buckets)
         if touched:
-            buckets = sorted({p // POLL_BUCKET for p in touched})
-            polls = spark.createDataFrame([(p,) for p in touched], "poll_id long")
-            history = read_lines(spark, state_dir, buckets).join(
-                F.broadcast(polls), "poll_id", "left_semi")
+            polls = lines.select("poll_id").distinct()
+            history = read_lines(spark, state_dir, buckets).join(polls, "poll_id", "left_semi")
             contrib = L.poll_contributions(history.drop("pbucket")).withColumn(
                 "batch_id", F.lit(batch_id).cast("long"))
             contrib.write.mode("append").parquet(_log(state_dir, "contrib"))

@@ -88,7 +88,7 @@ def run_live_forecast(spark: SparkSession, src: str, landing_dir: str, state_dir
         TR.trained_model(spark, src, name)
     catalog_path = catalog_stage(spark, src)
 
-    def on_batch(s: SparkSession, batch_id: int, touched: list[int]) -> None:
+    def on_batch(s: SparkSession, batch_id: int, touched: int) -> None:
         score_board(s, src, state_dir, batch_id, catalog_path)
 
     return live_board.run_live_board(spark, landing_dir, state_dir, checkpoint_dir,
