@@ -29,7 +29,14 @@ def raw(spark: SparkSession, src: str) -> DataFrame:
 
 
 def clean(spark: SparkSession, src: str) -> DataFrame:
-    return C.clean_deliveries(raw(spark, src))
+    """The clean fact table, written once per source and read back.
+
+    Every job downstream scans the written table instead of repeating the
+    dedup shuffle over the raw store, and its lineage starts at the scan.
+    """
+    path = storage.write_stage(C.clean_deliveries(raw(spark, src)),
+                               storage.job_dir(spark, "clean_deliveries", src))
+    return storage.read_stage(spark, path, DELIVERIES)
 
 
 class MatchTables:
@@ -74,8 +81,7 @@ def parse_match_dates_job(spark: SparkSession, src: str) -> DataFrame:
 
 def clean_deliveries_job(spark: SparkSession, src: str) -> DataFrame:
     """Clean the store, write the fact table and return it read back."""
-    path = storage.write_stage(clean(spark, src), storage.job_dir(spark, "clean_deliveries", src))
-    return storage.read_stage(spark, path, DELIVERIES)
+    return clean(spark, src)
 
 
 def duplicate_load_report_job(spark: SparkSession, src: str) -> DataFrame:
@@ -161,6 +167,11 @@ def player_tables(spark: SparkSession, src: str) -> tuple[str, str]:
     return feats_path, snap_path
 
 
+def player_features_table(spark: SparkSession, src: str) -> DataFrame:
+    """The written player feature table of a source (built on first use)."""
+    return spark.read.parquet(player_tables(spark, src)[0])
+
+
 def build_player_features_job(spark: SparkSession, src: str) -> DataFrame:
     """Whole player-feature job: write features and snapshot, return features."""
     feats_path, _ = player_tables(spark, src)
@@ -168,11 +179,11 @@ def build_player_features_job(spark: SparkSession, src: str) -> DataFrame:
 
 
 def player_snapshot_job(spark: SparkSession, src: str) -> DataFrame:
-    return P.player_snapshot(P.player_features(clean(spark, src), MILESTONE))
+    return spark.read.parquet(player_tables(spark, src)[1])
 
 
 def roster_strength_job(spark: SparkSession, src: str) -> DataFrame:
-    return P.roster_strength(P.player_features(clean(spark, src), MILESTONE))
+    return P.roster_strength(player_features_table(spark, src))
 
 
 # --- match and venue tables ----------------------------------------------
@@ -252,7 +263,12 @@ def match_feature_table(spark: SparkSession, src: str, point_in_time: bool = Fal
     """The 49-feature match table; ``point_in_time`` uses prior-only rates."""
     c = deliveries if deliveries is not None else clean(spark, src)
     t = MatchTables(spark, src, c)
-    feats = features if features is not None else P.player_features(c, MILESTONE)
+    if features is not None:
+        feats = features
+    elif deliveries is None:
+        feats = spark.read.parquet(player_tables(spark, src)[0])
+    else:
+        feats = P.player_features(c, MILESTONE)
     roster = P.roster_strength(feats)
     codes = encode_labels(t.headers, feats)
     # Venue rates are prior means in both variants; team rates and the

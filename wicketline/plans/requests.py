@@ -12,10 +12,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wicketline.operators import players as P
 from wicketline.operators import requests as R
 from wicketline.operators.catalog import encode_labels
-from wicketline.plans.features import MILESTONE, MatchTables, clean
+from wicketline.plans.features import MatchTables, clean, player_features_table, player_tables
 from wicketline.sources.tables import read_requests
 
 
@@ -34,9 +33,9 @@ class ScoringTables:
     def from_source(cls, spark: SparkSession, src: str) -> "ScoringTables":
         c = clean(spark, src)
         t = MatchTables(spark, src, c)
-        feats = P.player_features(c, MILESTONE)
+        feats = player_features_table(spark, src)
         return cls(
-            snapshot=P.player_snapshot(feats), par=t.par, phase_profile=t.phase_profile,
+            snapshot=spark.read.parquet(player_tables(spark, src)[1]), par=t.par, phase_profile=t.phase_profile,
             toss=t.toss, chase=t.chase, team_rates=t.team_rates, h2h=t.h2h,
             codes=encode_labels(t.headers, feats),
         )
@@ -130,6 +129,6 @@ def legacy_request_features_job(spark: SparkSession, src: str) -> DataFrame:
 
 def filter_known_job(spark: SparkSession, src: str) -> DataFrame:
     c = clean(spark, src)
-    feats = P.player_features(c, MILESTONE)
+    feats = player_features_table(spark, src)
     codes = encode_labels(MatchTables(spark, src, c).headers, feats)
     return R.filter_known(feats, codes).select("match_id", "batter", "batting_team")

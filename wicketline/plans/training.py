@@ -21,7 +21,7 @@ from wicketline.operators import matches as M
 from wicketline.operators import players as P
 from wicketline.operators import requests as R
 from wicketline.operators.catalog import encode_labels
-from wicketline.plans.features import MILESTONE, MatchTables, clean, match_feature_table
+from wicketline.plans.features import MILESTONE, MatchTables, clean, match_feature_table, player_tables
 from wicketline.plans.requests import RequestLookups, ScoringTables
 from wicketline.sources import storage
 from wicketline.sources.tables import read_requests
@@ -69,7 +69,12 @@ class Datasets:
         self.spark, self.src = spark, src
         c = deliveries if deliveries is not None else clean(spark, src)
         self.tables = MatchTables(spark, src, c)
-        self.features = features if features is not None else P.player_features(c, MILESTONE)
+        if features is not None:
+            self.features = features
+        elif deliveries is None:
+            self.features = spark.read.parquet(player_tables(spark, src)[0])
+        else:
+            self.features = P.player_features(c, MILESTONE)
         self.codes = encode_labels(self.tables.headers, self.features)
 
     def players(self) -> DataFrame:
