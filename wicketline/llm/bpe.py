@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wicketline.llm.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 WHITE_SPACE = regex.compile(r"\s+")
 # Python's split() also splits at these four control characters, which are no white space in Unicode.
 SEPARATORS = regex.compile("[\x1c-\x1f]")

@@ -27,7 +27,9 @@ LONGEST_NGRAM = 4
 EPOCHS = 2
 BATCH = 200
 RATE = 0.2
-REMEMBERED = 500_000
+REMEMBERED = 250_000
+#: Characters that are labelled together, which bounds a worker's memory.
+TOGETHER = 1_000_000
 #: Floor of a word's evidence for a language against the likeliest, as a logarithm.
 LEAST_EVIDENCE = -20.0
 FOLDS, HELD_OUT = 5, 0
@@ -168,6 +170,13 @@ class LanguageModel:
         """Language and score of each text; without a letter ``und`` and 0."""
         if not self.languages:
             return [UNKNOWN] * len(texts), np.zeros(len(texts))
+        ends = np.cumsum([len(text or "") for text in texts]) // TOGETHER
+        parts = np.split(np.arange(len(texts)), np.flatnonzero(np.diff(ends)) + 1)
+        found = [self._label([texts[i] for i in part]) for part in parts if len(part)]
+        scores = [scores for _, scores in found]
+        return [language for languages, _ in found for language in languages], np.concatenate([np.zeros(0), *scores])
+
+    def _label(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         words, sizes = [], []
         for text in texts:
             found = WORD_OR_END.findall((text or "").lower())
