@@ -15,7 +15,7 @@ words that share a slot share a count, which keeps shares above zero.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from wicketline.llm.tables import read_table, written
 
 BACKOFF = 0.4
-SLOT_BITS = 20
+SLOT_BITS = 19
 #: A word is frequent if it makes up at least one in so many words, so there are no more than these.
 FREQUENT = 500
 WORD = re.compile(r"\w+")
@@ -42,15 +42,15 @@ def slots(hashes: np.ndarray) -> np.ndarray:
 
 
 def pair_keys(hashes: np.ndarray) -> np.ndarray:
-    """64-bit names of neighbouring words: both slots, then 24 bits of both hashes mixed."""
+    """64-bit names of neighbouring words: both slots, then the bits left over for both hashes mixed."""
     first, second = hashes[:-1], hashes[1:]
     mixed = ((first * np.uint64(0x9E3779B97F4A7C15)) ^ second) * np.uint64(0xC2B2AE3D27D4EB4F)
-    shift = np.uint64(64 - SLOT_BITS)
-    return ((first >> shift << shift) | (second >> shift << np.uint64(24)) | (mixed >> np.uint64(40))).view(np.int64)
+    shift, rest = np.uint64(64 - SLOT_BITS), np.uint64(64 - 2 * SLOT_BITS)
+    return ((first >> shift << shift) | (second >> shift << rest) | (mixed >> np.uint64(2 * SLOT_BITS))).view(np.int64)
 
 
-def _totals(docs: DataFrame, size: int, numbers) -> np.ndarray:
-    """How often each number below ``size`` occurs in all texts; ``numbers`` gives those of one text."""
+def _totals(docs: DataFrame, size: int, numbers: Callable[[str | None], np.ndarray]) -> DataFrame:
+    """number, times: how often each occurs in all texts; ``numbers`` gives those of one text, all below ``size``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(size, np.int64)
@@ -61,7 +61,11 @@ def _totals(docs: DataFrame, size: int, numbers) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(totals[held])], ["number", "times"])
 
     counted = docs.select("text").mapInArrow(count, "number long, times long")
-    frame = counted.groupBy("number").agg(F.sum("times").alias("times")).toPandas()
+    return written(counted.groupBy("number").agg(F.sum("times").alias("times")), "word-counts")
+
+
+def _array(totals: DataFrame, size: int) -> np.ndarray:
+    frame = totals.toPandas()
     totals = np.zeros(size, np.int64)
     totals[frame["number"].to_numpy(np.int64)] = frame["times"].to_numpy(np.int64)
     return totals
@@ -74,7 +78,8 @@ def score_documents(docs: DataFrame, backoff: float = BACKOFF) -> DataFrame:
     A null or wordless text has 0 words and a null score.  Other columns are ignored.
     """
     context = docs.sparkSession.sparkContext
-    words = _totals(docs, 1 << SLOT_BITS, lambda text: slots(word_hashes(text)))
+    counted = _totals(docs, 1 << SLOT_BITS, lambda text: slots(word_hashes(text)))
+    words = _array(counted, 1 << SLOT_BITS)
     total = max(int(words.sum()), 1)
     frequent = np.flatnonzero(words >= total / FREQUENT)
     place = np.full(1 << SLOT_BITS, -1, np.int16)
@@ -88,7 +93,7 @@ def score_documents(docs: DataFrame, backoff: float = BACKOFF) -> DataFrame:
         both = (found[:-1] >= 0) & (found[1:] >= 0)
         return found[:-1][both] * width + found[1:][both]
 
-    pairs = context.broadcast(_totals(docs, width * width, frequent_pairs))
+    pairs = context.broadcast(_array(_totals(docs, width * width, frequent_pairs), width * width))
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place, shares = shared.value
@@ -124,10 +129,7 @@ def score_documents(docs: DataFrame, backoff: float = BACKOFF) -> DataFrame:
     )
     others = F.sum("times").over(Window.partitionBy("pair")) - F.col("times")
     slot = (1 << SLOT_BITS) - 1
-    table = docs.sparkSession.createDataFrame(
-        pa.table({"slot": np.flatnonzero(words), "share": shares[words > 0].astype(np.float64)}).to_pandas()
-    )
-    table = written(table, "word-shares")
+    table = counted.select(F.col("number").alias("slot"), F.log10(F.col("times") / total).alias("share"))
     first, second = (
         F.broadcast(table.select(F.col("slot").alias(f"{n}_slot"), F.col("share").alias(f"{n}_share")))  # at most 2**SLOT_BITS rows
         for n in ("first", "second")
@@ -135,7 +137,7 @@ def score_documents(docs: DataFrame, backoff: float = BACKOFF) -> DataFrame:
     known = exploded.withColumn("others", others).filter("others > 0 or times = 0")
     scored = (
         known.join(first, F.shiftrightunsigned("pair", 64 - SLOT_BITS) == F.col("first_slot"), "left")
-        .join(second, F.shiftrightunsigned("pair", 24).bitwiseAND(slot) == F.col("second_slot"), "left")
+        .join(second, F.shiftrightunsigned("pair", 64 - 2 * SLOT_BITS).bitwiseAND(slot) == F.col("second_slot"), "left")
         .withColumn(
             "gain",
             F.when(F.col("times") == 0, F.col("score")).otherwise(
