@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import difflib
+import os
+from functools import lru_cache
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,18 +14,24 @@ from wicketline.operators.resolve import resolve_names, resolve_rosters
 from wicketline.plans.resolution import catalog, name_resolution_job, roster_resolution_job
 
 
-def brute(name: str, choices: list[str], threshold: float = 3.0):
-    n = name.lower().strip()
-    best, best_score = None, -1.0
-    for c in choices:
-        cl = c.lower()
-        score = difflib.SequenceMatcher(None, n, cl).ratio() * 10
-        for p in n.split():
-            if len(p) > 2 and p in cl:
-                score += len(p) + (5 if cl.endswith(p) else 0)
-        if score > best_score:
-            best, best_score = c, score
-    return (best if best_score > threshold else None), max(best_score, 0.0)
+@lru_cache(maxsize=None)
+def common_letters(a: str, b: str) -> int:
+    """Letters in the longest common block and, on both sides of it, in the blocks found likewise."""
+    blocks = ((n, i, j) for i in range(len(a)) for j in range(len(b)) if (n := len(os.path.commonprefix([a[i:], b[j:]]))))
+    size, i, j = min(blocks, key=lambda block: (-block[0], block[1], block[2]), default=(0, 0, 0))
+    return size and size + common_letters(a[:i], b[:j]) + common_letters(a[i + size :], b[j + size :])
+
+
+def test_scores_follow_the_definition():
+    # 5 of 12 letters in common, twice; "stone" has 5 letters and ends the choice.
+    assert name_score("stone", "A Stone") == pytest.approx(10 * 2 * 5 / 12 + 5 + 5)
+    # "park" is inside but not at the end; "st" is too short to count.
+    assert name_score("st park", "park st") == pytest.approx(10 * 2 * 4 / 14 + 4)
+    for name, choice in [("north land", "Northland"), ("tide", "diet"), ("diet", "tide"), ("qq", "Stone")]:
+        assert name_score(name, choice) == pytest.approx(
+            20 * common_letters(name, choice.lower()) / len(name + choice)
+            + (5 + 4 + 5 if name == "north land" else 0)
+        )
 
 
 @pytest.mark.parametrize("name,choices,match,score", [
@@ -53,7 +60,7 @@ def test_quick_bound_never_changes_the_winner():
         assert got[0] == exp[2] and got[1] == pytest.approx(exp[0])
 
 
-def test_name_resolution_equals_brute_force(spark):
+def test_name_resolution_equals_full_scan(spark):
     src = data_dir("sf0.01")
     cat = catalog(spark, src).collect()
     by_kind: dict[str, list[str]] = {}
@@ -64,9 +71,11 @@ def test_name_resolution_equals_brute_force(spark):
         F.col("kind").isin("batter", "team", "venue")).collect()
     assert len(got) == len(typed)
     for r in typed:
-        exp = brute(r["text"], by_kind.get(r["kind"], []))
-        assert got[r["entry_id"]][0] == exp[0], (r["text"], got[r["entry_id"]], exp)
-        assert got[r["entry_id"]][1] == pytest.approx(exp[1])
+        name, choices = r["text"].lower().strip(), by_kind.get(r["kind"], [])
+        match, score = got[r["entry_id"]]
+        scores = [name_score(name, c) for c in choices]
+        assert score == pytest.approx(max(scores))
+        assert match == (choices[scores.index(max(scores))] if max(scores) > 3 else None), r["text"]
 
 
 def test_chunked_scan_equals_single_chunk(spark):

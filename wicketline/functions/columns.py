@@ -47,7 +47,7 @@ DATE_SHAPES = {
 
 def parse_date_text(c: str | Column, patterns=DATE_PATTERNS) -> Column:
     """Date read by the first matching pattern, after trimming; else null."""
-    text = F.trim(col_(c))
+    text = F.regexp_replace(col_(c), r"(?U)^\s+|\s+$", "")
     return F.coalesce(*[
         F.when(text.rlike(DATE_SHAPES[p]), F.try_to_date(text, p)) if p in DATE_SHAPES
         else F.try_to_date(text, p)

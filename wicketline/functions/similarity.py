@@ -34,13 +34,9 @@ BEST = T.StructType([
 
 
 def token_bonus(name: str, choice: str) -> float:
-    bonus = 0.0
-    for token in name.split():
-        if len(token) > 2 and token in choice:
-            bonus += len(token)
-            if choice.endswith(token):
-                bonus += 5
-    return bonus
+    """Letters of the name's longer tokens found in the choice, plus 5 for each that ends it."""
+    found = [t for t in name.split() if len(t) > 2 and t in choice]
+    return float(len("".join(found)) + 5 * sum(map(choice.endswith, found)))
 
 
 def name_score(name: str, choice: str) -> float:

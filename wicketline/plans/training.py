@@ -113,8 +113,11 @@ def class_weights(players: DataFrame, label: str = "quick_out") -> DataFrame:
 
 # --- model storage -------------------------------------------------------
 
-def model_dir(spark: SparkSession, src: str, name: str, tag: str = "") -> str:
-    return f"{storage.job_dir(spark, 'models' + (f'_{tag}' if tag else ''), src)}/{name}"
+def model_dir(spark: SparkSession, src: str, name: str, tag: str = "",
+              cfg: StackConfig = DEFAULT_CONFIG) -> str:
+    """A model's folder: one for each state of the source and each configuration."""
+    root = storage.job_dir(spark, 'models' + (f'_{tag}' if tag else ''), src)
+    return f"{root}/{name}-{storage.source_key(repr(cfg))}"
 
 
 def _latest_model(spark: SparkSession, root: str) -> str | None:
@@ -123,17 +126,18 @@ def _latest_model(spark: SparkSession, root: str) -> str | None:
     return f"{root}/{versions[-1]}" if versions else None
 
 
-def save_model(model, root: str) -> str:
+def save_model(spark: SparkSession, model, root: str) -> str:
     path = f"{root}/{storage.new_version()}"
-    model.save(path)
+    model.save(spark, path)
     return path
 
 
-def load_model(spark: SparkSession, src: str, name: str, tag: str = ""):
-    path = _latest_model(spark, model_dir(spark, src, name, tag))
+def load_model(spark: SparkSession, src: str, name: str, tag: str = "",
+               cfg: StackConfig = DEFAULT_CONFIG):
+    path = _latest_model(spark, model_dir(spark, src, name, tag, cfg))
     if path is None:
         return None
-    return WeightedBoost.load(path) if name == "quick_out" else StackedModel.load(path)
+    return WeightedBoost.load(spark, path) if name == "quick_out" else StackedModel.load(spark, path)
 
 
 # --- training ------------------------------------------------------------
@@ -200,11 +204,11 @@ def train_winner(spark: SparkSession, src: str, cfg: StackConfig = DEFAULT_CONFI
     else:
         train, test = _split_parts(feats, split_table(data), "winner", ["match_id"], spark, src,
                                    tag)
-    model = None if point_in_time else load_model(spark, src, "winner", tag)
+    model = None if point_in_time else load_model(spark, src, "winner", tag, cfg)
     if model is None:
         model = fit_stack(train, M.WINNER_FEATURES, "target", ["match_id"], "classifier", cfg)
         if not point_in_time:
-            save_model(model, model_dir(spark, src, "winner", tag))
+            save_model(spark, model, model_dir(spark, src, "winner", tag, cfg))
     return model, train, test
 
 
@@ -232,11 +236,11 @@ def train_runs(spark: SparkSession, src: str, cfg: StackConfig = DEFAULT_CONFIG,
     data = data or Datasets(spark, src)
     key = ["match_id", "batter"]
     train, test = _split_parts(data.players(), split_table(data), "runs", key, spark, src, tag)
-    model = load_model(spark, src, "runs", tag)
+    model = load_model(spark, src, "runs", tag, cfg)
     if model is None:
         model = fit_stack(train, RUNS_FEATURES, "runs_scored", ["match_id", "batter", "batting_team"],
                           "regressor", cfg)
-        save_model(model, model_dir(spark, src, "runs", tag))
+        save_model(spark, model, model_dir(spark, src, "runs", tag, cfg))
     return model, train, test
 
 
@@ -260,12 +264,12 @@ def train_quick(spark: SparkSession, src: str, cfg: StackConfig = DEFAULT_CONFIG
     players = data.players()
     train, test = _split_parts(players, split_table(data), "quick_out", ["match_id", "batter"],
                                spark, src, tag)
-    model = load_model(spark, src, "quick_out", tag)
+    model = load_model(spark, src, "quick_out", tag, cfg)
     if model is None:
         # Weighted on the whole player table, before the split.
         weight = class_weights(players).first()["weight"]
         model = fit_weighted_boost(train, QUICK_OUT_FEATURES, "quick_out", weight, cfg)
-        save_model(model, model_dir(spark, src, "quick_out", tag))
+        save_model(spark, model, model_dir(spark, src, "quick_out", tag, cfg))
     return model, train, test
 
 
@@ -296,8 +300,8 @@ def model_roundtrip_job(spark: SparkSession, src: str, data: Datasets | None = N
                                ("runs", train_runs, ["match_id", "batter"]),
                                ("quick_out", train_quick, ["match_id", "batter"])):
         model, _, test = trainer(spark, src, data=data, tag=tag)
-        path = save_model(model, f"{storage.job_dir(spark, 'roundtrip', src)}/{name}")
-        again = (WeightedBoost if name == "quick_out" else StackedModel).load(path)
+        path = save_model(spark, model, f"{storage.job_dir(spark, 'roundtrip', src)}/{name}")
+        again = (WeightedBoost if name == "quick_out" else StackedModel).load(spark, path)
         a = model.transform(test).select(*key, F.col("prediction").alias("_a"))
         b = again.transform(test).select(*key, F.col("prediction").alias("_b"))
         diff = a.join(b, key, "full").where(~F.col("_a").eqNullSafe(F.col("_b"))).count()

@@ -38,12 +38,32 @@ def storage_root(spark: SparkSession) -> str:
     return f"{root.rstrip('/')}/{PACKAGE_FOLDER}"
 
 
-def source_key(source_dir: str) -> str:
-    """Short stable id of a source folder, used to keep outputs apart."""
-    return hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+def source_key(source_dir: str, files: tuple = ()) -> str:
+    """Short stable id of a source folder and the state of its files."""
+    return hashlib.sha1(repr((source_dir.rstrip("/"), *files)).encode()).hexdigest()[:12]
+
+
+def source_files(spark: SparkSession, source_dir: str) -> tuple:
+    """Path, size and modification time of every file below a source folder."""
+    fs, root, _ = _fs(spark, source_dir)
+    files, found = fs.listFiles(root, True), []
+    while files.hasNext():
+        file = files.next()
+        found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return tuple(sorted(found))
 
 
 def job_dir(spark: SparkSession, job: str, source_dir: str) -> str:
+    """Folder of what a job derives from the source as it is now.
+
+    Stages, tables and models there are reused only while no file of the source
+    has changed; new or replaced files lead to a fresh folder.
+    """
+    return f"{storage_root(spark)}/{job}/{source_key(source_dir, source_files(spark, source_dir))}"
+
+
+def lasting_dir(spark: SparkSession, job: str, source_dir: str) -> str:
+    """Folder of what a job gathers over time, whatever lands in the source."""
     return f"{storage_root(spark)}/{job}/{source_key(source_dir)}"
 
 
