@@ -11,9 +11,10 @@ typed name, but no (name, choice) pair is ever materialised as a row:
    earlier chunk, so the winner is the first best choice overall.
 
 The chunk table is as large as the catalog itself.  It is broadcast when a
-size check says it fits (``broadcast_bytes``); otherwise names are salted
-and the chunk table replicated per salt, so no task holds all names of a
-kind.
+size check says it fits (``broadcast_bytes``); otherwise names meet chunks in
+a join on the chunk and a salt, so no task holds all names or all choices of
+a kind.  Scoring costs far more than its bytes suggest, so the names are dealt
+to a fixed number of partitions, which adaptive execution does not merge.
 """
 
 from __future__ import annotations
@@ -49,17 +50,21 @@ def best_matches(names: DataFrame, choices: DataFrame, chunk_size: int = CHUNK_S
     ``names`` holds (kind, n) with ``n`` already normalised; ``choices``
     holds (kind, name, rank) with rank the 1-based catalog order.
     """
-    distinct = names.select("kind", "n").distinct()
+    spark = names.sparkSession
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    distinct = names.select("kind", "n").distinct().repartition(parts, "kind", "n")
     chunks = catalog_chunks(choices, chunk_size)
     size = choices.agg(F.coalesce(F.sum(F.length("name") + 16), F.lit(0)).alias("b")).collect()[0]["b"]
     if size <= broadcast_bytes:
         pairs = distinct.join(F.broadcast(chunks), "kind")
     else:
-        n_names = distinct.count()
-        salts = max(1, n_names // NAMES_PER_SALT)
+        salts = distinct.count() // NAMES_PER_SALT + 1
         salted = distinct.withColumn("_salt", F.pmod(F.xxhash64("n"), F.lit(salts)))
+        counts = choices.groupBy("kind").agg(((F.max("rank") - 1) / chunk_size).cast("int").alias("_last"))
+        met = salted.join(F.broadcast(counts), "kind").select(
+            "kind", "n", "_salt", F.explode(F.sequence(F.lit(0), F.col("_last"))).alias("chunk"))
         spread = chunks.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        pairs = salted.join(spread, ["kind", "_salt"]).drop("_salt")
+        pairs = met.join(spread, ["kind", "chunk", "_salt"]).drop("_salt")
     scored = pairs.select("kind", "n", "chunk", best_in_chunk(F.col("n"), F.col("names")).alias("b"))
     best = scored.groupBy("kind", "n").agg(
         F.max_by(F.col("b"), F.struct(F.col("b.score"), -F.col("chunk"))).alias("b"))
