@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from wicketline.functions.similarity import best_choice, name_score
 from wicketline.operators.resolve import resolve_names, resolve_rosters
-from wicketline.plans.resolution import catalog, name_resolution_job, roster_resolution_job
+from wicketline.plans.features import name_catalog as catalog
+from wicketline.plans.resolution import name_resolution_job, roster_resolution_job
 
 
 @lru_cache(maxsize=None)

@@ -7,6 +7,8 @@ Jobs that persist write under the shared folder named by
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,14 +41,30 @@ def clean(spark: SparkSession, src: str) -> DataFrame:
     return storage.read_stage(spark, path, DELIVERIES)
 
 
+def derived(spark: SparkSession, src: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table ``name`` of a source, built and written on first use and read back."""
+    root = f"{storage.job_dir(spark, 'derived', src)}/{name}"
+    path = storage.latest_version(spark, root) or storage.publish(build(), root)
+    return spark.read.parquet(path)
+
+
 class MatchTables:
-    """The match-level tables of one source, built lazily from one plan."""
+    """The match-level tables of one source.
+
+    Headers and first-innings figures hold one row per match.  For a source
+    folder they are written once, so that par, rates and features scan them
+    instead of the deliveries; for given ``deliveries`` they stay lazy.
+    """
 
     def __init__(self, spark: SparkSession, src: str, deliveries: DataFrame | None = None):
-        self.spark, self.src = spark, src
-        self.clean = deliveries if deliveries is not None else clean(spark, src)
-        self.headers = M.match_headers(self.clean)
-        self.figures = M.first_innings_figures(self.clean)
+        if deliveries is None:
+            self.headers = derived(spark, src, "match_headers",
+                                   lambda: M.match_headers(clean(spark, src)))
+            self.figures = derived(spark, src, "first_innings_figures",
+                                   lambda: M.first_innings_figures(clean(spark, src)))
+        else:
+            self.headers = M.match_headers(deliveries)
+            self.figures = M.first_innings_figures(deliveries)
 
     @property
     def par(self) -> DataFrame:
@@ -73,6 +91,17 @@ class MatchTables:
         return T.head_to_head(self.headers)
 
 
+def name_catalog(spark: SparkSession, src: str) -> DataFrame:
+    """Known batters, teams and venues: the choices for name resolution."""
+    return derived(spark, src, "name_catalog", lambda: entity_catalog(clean(spark, src)))
+
+
+def label_codes(spark: SparkSession, src: str) -> DataFrame:
+    """Vocabularies of teams, venues and batters."""
+    return derived(spark, src, "label_codes", lambda: encode_labels(
+        MatchTables(spark, src).headers, P.player_match_totals(clean(spark, src))))
+
+
 # --- cleaning and audits -------------------------------------------------
 
 def parse_match_dates_job(spark: SparkSession, src: str) -> DataFrame:
@@ -97,7 +126,7 @@ def innings_preview_job(spark: SparkSession, src: str) -> DataFrame:
 
 
 def entity_catalog_job(spark: SparkSession, src: str) -> DataFrame:
-    return entity_catalog(clean(spark, src))
+    return name_catalog(spark, src)
 
 
 # --- player features ------------------------------------------------------
@@ -252,25 +281,13 @@ def point_in_time_team_rates_job(spark: SparkSession, src: str) -> DataFrame:
 
 
 def encode_labels_job(spark: SparkSession, src: str) -> DataFrame:
-    c = clean(spark, src)
-    t = MatchTables(spark, src, c)
-    return encode_labels(t.headers, P.player_match_totals(c))
+    return label_codes(spark, src)
 
 
-def match_feature_table(spark: SparkSession, src: str, point_in_time: bool = False,
-                        features: DataFrame | None = None,
-                        deliveries: DataFrame | None = None) -> DataFrame:
+def match_feature_table(t: MatchTables, features: DataFrame, codes: DataFrame,
+                        point_in_time: bool = False) -> DataFrame:
     """The 49-feature match table; ``point_in_time`` uses prior-only rates."""
-    c = deliveries if deliveries is not None else clean(spark, src)
-    t = MatchTables(spark, src, c)
-    if features is not None:
-        feats = features
-    elif deliveries is None:
-        feats = spark.read.parquet(player_tables(spark, src)[0])
-    else:
-        feats = P.player_features(c, MILESTONE)
-    roster = P.roster_strength(feats)
-    codes = encode_labels(t.headers, feats)
+    roster = P.roster_strength(features)
     # Venue rates are prior means in both variants; team rates and the
     # head-to-head share cover the whole data unless ``point_in_time``.
     venue_rates = V.venue_prior_rates(t.headers)
@@ -283,4 +300,5 @@ def match_feature_table(spark: SparkSession, src: str, point_in_time: bool = Fal
 
 
 def build_match_features_job(spark: SparkSession, src: str) -> DataFrame:
-    return match_feature_table(spark, src)
+    return match_feature_table(MatchTables(spark, src), player_features_table(spark, src),
+                               label_codes(spark, src))

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from wicketline.operators import players as P
 from wicketline.operators import teams as T
-from wicketline.operators.catalog import encode_labels
 from wicketline.plans import ingest as I
 from wicketline.plans import training as TR
-from wicketline.plans.features import MILESTONE, MatchTables, clean
+from wicketline.plans.features import (
+    MILESTONE, MatchTables, clean, label_codes, player_features_table)
 from wicketline.plans.requests import ScoringTables
 from wicketline.sources import storage
 from wicketline.sources.schemas import DELIVERIES, FEATURE_TABLE_SCHEMAS
@@ -27,16 +27,18 @@ PUBLISHED = ("player_snapshot", "venue_par", "venue_phase_profile", "venue_toss_
 CSV_ORDER = ["date", "match_id", "innings", "over", "ball"]
 
 
-def tables_dir(spark: SparkSession, src: str) -> str:
-    return storage.job_dir(spark, "feature_tables", src)
+def tables_dir(spark: SparkSession, src: str, build: str = "") -> str:
+    """Folder of the published tables: of the source, or of one ``build`` with ingested matches."""
+    return storage.job_dir(spark, "feature_tables", src) + (f"_{build}" if build else "")
 
 
 def feature_tables(spark: SparkSession, src: str, deliveries: DataFrame | None = None
                    ) -> dict[str, DataFrame]:
-    c = deliveries if deliveries is not None else clean(spark, src)
-    t = MatchTables(spark, src, c)
+    t = MatchTables(spark, src, deliveries)
+    feats = (player_features_table(spark, src) if deliveries is None
+             else P.player_features(deliveries, MILESTONE))
     return {
-        "player_snapshot": P.player_snapshot(P.player_features(c, MILESTONE)),
+        "player_snapshot": P.player_snapshot(feats),
         "venue_par": t.par,
         "venue_phase_profile": t.phase_profile,
         "venue_toss_rate": t.toss,
@@ -46,15 +48,15 @@ def feature_tables(spark: SparkSession, src: str, deliveries: DataFrame | None =
     }
 
 
-def publish_feature_tables(spark: SparkSession, src: str, deliveries: DataFrame | None = None
-                           ) -> DataFrame:
+def publish_feature_tables(spark: SparkSession, src: str, deliveries: DataFrame | None = None,
+                           build: str = "") -> DataFrame:
     """Write a new version of each of the seven tables; report their row counts."""
-    root = tables_dir(spark, src)
+    root = tables_dir(spark, src, build)
     rows = []
     for name, df in feature_tables(spark, src, deliveries).items():
         schema = FEATURE_TABLE_SCHEMAS[name]
         storage.publish(df.select(*schema.fieldNames()), f"{root}/{name}")
-        rows.append((name, read_feature_table(spark, src, name).count()))
+        rows.append((name, storage.read_published(spark, f"{root}/{name}", schema).count()))
     return spark.createDataFrame(rows, "table string, rows long")
 
 
@@ -66,12 +68,10 @@ def read_feature_table(spark: SparkSession, src: str, name: str) -> DataFrame:
 
 def published_scoring_tables(spark: SparkSession, src: str) -> ScoringTables:
     """Scoring tables read from the published versions (codes from the store)."""
-    c = clean(spark, src)
-    codes = encode_labels(MatchTables(spark, src, c).headers, P.player_match_totals(c))
     t = {name: read_feature_table(spark, src, name) for name in PUBLISHED}
     return ScoringTables(t["player_snapshot"], t["venue_par"], t["venue_phase_profile"],
                          t["venue_toss_rate"], t["venue_chase_rate"], t["team_win_rates"],
-                         t["head_to_head"], codes)
+                         t["head_to_head"], label_codes(spark, src))
 
 
 def publish_feature_tables_job(spark: SparkSession, src: str) -> DataFrame:
@@ -124,11 +124,13 @@ def train_and_score_end_to_end(spark: SparkSession, src: str) -> DataFrame:
     """Ingest (when new members exist), clean, build, publish, train, evaluate.
 
     Each stage is written once; a rerun reuses the stored clean table,
-    feature tables and models.
+    feature tables and models.  The store only ever gains rows, so its row
+    count names the build: newly ingested matches lead to a new one.
     """
-    root = storage.job_dir(spark, "build", src)
     I.ingest_match_archives(spark, src)
     store = I.read_store(spark, src)
+    build = f"build{store.count()}"
+    root = storage.job_dir(spark, build, src)
     from wicketline.operators.clean import clean_deliveries
 
     clean_path = storage.write_stage(clean_deliveries(store), f"{root}/clean")
@@ -137,13 +139,12 @@ def train_and_score_end_to_end(spark: SparkSession, src: str) -> DataFrame:
     feats = spark.read.parquet(feats_path)
     headers_path = storage.write_stage(MatchTables(spark, src, c).headers, f"{root}/match_headers")
     headers = spark.read.parquet(headers_path)
-    if storage.latest_version(spark, f"{tables_dir(spark, src)}/player_snapshot") is None:
-        publish_feature_tables(spark, src, c)
+    publish_feature_tables(spark, src, c, build)
     data = TR.Datasets(spark, src, c, feats)
-    winner = TR.train_match_winner_job(spark, src, data, tag="build").first()
-    runs = TR.train_player_runs_job(spark, src, data, tag="build").first()
-    quick = TR.train_quick_out_job(spark, src, data, tag="build").first()
-    TR.model_roundtrip_job(spark, src, data, tag="build")
+    winner = TR.train_match_winner_job(spark, src, data, tag=build).first()
+    runs = TR.train_player_runs_job(spark, src, data, tag=build).first()
+    quick = TR.train_quick_out_job(spark, src, data, tag=build).first()
+    TR.model_roundtrip_job(spark, src, data, tag=build)
     rows = [
         ("winner_accuracy", float(winner["accuracy"])),
         ("runs_mae", float(runs["mae"])),

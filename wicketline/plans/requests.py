@@ -1,9 +1,8 @@
 """Request lookup jobs: every lookup a scoring request needs, as tables.
 
 :class:`ScoringTables` holds the dimension tables a request is scored
-against.  Built from a source folder it derives them lazily from the
-delivery store; :func:`ScoringTables.published` reads the versions that
-the publishing job wrote instead.
+against.  Built from a source folder it derives them from the
+delivery store once and reads the written copies.
 """
 
 from __future__ import annotations
@@ -13,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from wicketline.operators import requests as R
-from wicketline.operators.catalog import encode_labels
-from wicketline.plans.features import MatchTables, clean, player_features_table, player_tables
+from wicketline.plans.features import (
+    MatchTables, derived, label_codes, player_features_table, player_tables)
 from wicketline.sources.tables import read_requests
 
 
@@ -31,13 +30,16 @@ class ScoringTables:
 
     @classmethod
     def from_source(cls, spark: SparkSession, src: str) -> "ScoringTables":
-        c = clean(spark, src)
-        t = MatchTables(spark, src, c)
-        feats = player_features_table(spark, src)
+        t = MatchTables(spark, src)
         return cls(
-            snapshot=spark.read.parquet(player_tables(spark, src)[1]), par=t.par, phase_profile=t.phase_profile,
-            toss=t.toss, chase=t.chase, team_rates=t.team_rates, h2h=t.h2h,
-            codes=encode_labels(t.headers, feats),
+            snapshot=spark.read.parquet(player_tables(spark, src)[1]),
+            par=derived(spark, src, "venue_par", lambda: t.par),
+            phase_profile=derived(spark, src, "venue_phase_profile", lambda: t.phase_profile),
+            toss=derived(spark, src, "venue_toss_rate", lambda: t.toss),
+            chase=derived(spark, src, "venue_chase_rate", lambda: t.chase),
+            team_rates=derived(spark, src, "team_win_rates", lambda: t.team_rates),
+            h2h=derived(spark, src, "head_to_head", lambda: t.h2h),
+            codes=label_codes(spark, src),
         )
 
 
@@ -128,7 +130,4 @@ def legacy_request_features_job(spark: SparkSession, src: str) -> DataFrame:
 
 
 def filter_known_job(spark: SparkSession, src: str) -> DataFrame:
-    c = clean(spark, src)
-    feats = player_features_table(spark, src)
-    codes = encode_labels(MatchTables(spark, src, c).headers, feats)
-    return R.filter_known(feats, codes).select("match_id", "batter", "batting_team")
+    return R.filter_known(player_features_table(spark, src), label_codes(spark, src)).select("match_id", "batter", "batting_team")

@@ -21,7 +21,8 @@ from wicketline.operators import matches as M
 from wicketline.operators import players as P
 from wicketline.operators import requests as R
 from wicketline.operators.catalog import encode_labels
-from wicketline.plans.features import MILESTONE, MatchTables, clean, match_feature_table, player_tables
+from wicketline.plans.features import (
+    MILESTONE, MatchTables, label_codes, match_feature_table, player_features_table)
 from wicketline.plans.requests import RequestLookups, ScoringTables
 from wicketline.sources import storage
 from wicketline.sources.tables import read_requests
@@ -67,23 +68,19 @@ class Datasets:
     def __init__(self, spark: SparkSession, src: str, deliveries: DataFrame | None = None,
                  features: DataFrame | None = None):
         self.spark, self.src = spark, src
-        c = deliveries if deliveries is not None else clean(spark, src)
-        self.tables = MatchTables(spark, src, c)
-        if features is not None:
-            self.features = features
-        elif deliveries is None:
-            self.features = spark.read.parquet(player_tables(spark, src)[0])
+        self.tables = MatchTables(spark, src, deliveries)
+        if deliveries is None:
+            self.features, self.codes = player_features_table(spark, src), label_codes(spark, src)
         else:
-            self.features = P.player_features(c, MILESTONE)
-        self.codes = encode_labels(self.tables.headers, self.features)
+            self.features = features if features is not None else P.player_features(deliveries, MILESTONE)
+            self.codes = encode_labels(self.tables.headers, self.features)
 
     def players(self) -> DataFrame:
         known = R.filter_known(self.features, self.codes)
         return with_codes(known, self.codes, "batter", "batting_team", "bowling_team", "venue")
 
     def winner(self, point_in_time: bool = False) -> DataFrame:
-        return match_feature_table(self.spark, self.src, point_in_time, self.features,
-                                   self.tables.clean)
+        return match_feature_table(self.tables, self.features, self.codes, point_in_time)
 
 
 def split_table(data: Datasets) -> DataFrame:
@@ -320,14 +317,22 @@ def trained_model(spark: SparkSession, src: str, name: str):
     return model
 
 
+def trained_models(spark: SparkSession, src: str) -> dict:
+    return {name: trained_model(spark, src, name) for name in FEATURE_LISTS}
+
+
 def score_requests(spark: SparkSession, src: str, requests: DataFrame | None = None,
-                   tables: ScoringTables | None = None) -> tuple[DataFrame, DataFrame]:
-    """(winner scores, batter scores) for a request table."""
+                   tables: ScoringTables | None = None,
+                   models: dict | None = None) -> tuple[DataFrame, DataFrame]:
+    """(winner scores, batter scores) for a request table.
+
+    ``models`` takes loaded models by name, for callers that score repeatedly.
+    """
+    models = models or trained_models(spark, src)
     requests = requests if requests is not None else read_requests(spark, src)
     tables = tables or ScoringTables.from_source(spark, src)
     look = RequestLookups(requests, tables)
-    winner = trained_model(spark, src, "winner")
-    probs = winner.transform(look.match_features).select(
+    probs = models["winner"].transform(look.match_features).select(
         "request_id", (vector_to_array("probability")[1] * 100.0).alias("prob_t1"))
     base = R.distinct_requests(requests).select("request_id").join(look.par, "request_id").join(
         look.quality.select("request_id", "reason"), "request_id")
@@ -337,9 +342,9 @@ def score_requests(spark: SparkSession, src: str, requests: DataFrame | None = N
         F.when(F.col("reason").isNull(), 100.0 - F.col("prob_t1")).alias("prob_t2"),
         "par", "reason")
     bf = with_codes(look.batter_features, tables.codes, "batter", "team1", "team2", "venue")
-    runs = trained_model(spark, src, "runs").transform(bf).select(
+    runs = models["runs"].transform(bf).select(
         "request_id", "batter", F.greatest(F.col("prediction"), F.lit(0.0)).alias("expected_runs"))
-    qo = trained_model(spark, src, "quick_out").transform(bf).select(
+    qo = models["quick_out"].transform(bf).select(
         "request_id", "batter", F.col("prediction").cast("int").alias("quick_out"))
     return winners, runs.join(qo, ["request_id", "batter"])
 
@@ -380,10 +385,7 @@ def score_legacy_multiclass_job(spark: SparkSession, src: str) -> DataFrame:
         hist.withColumn("winner_code", F.col("winner_code").cast("double")))
     model = LogisticRegression(featuresCol="_x", labelCol="winner_code", family="multinomial",
                                maxIter=50, regParam=0.01).fit(x)
-    tables = ScoringTables(P.player_snapshot(data.features), data.tables.par,
-                           data.tables.phase_profile, data.tables.toss, data.tables.chase,
-                           data.tables.team_rates, data.tables.h2h, data.codes)
-    look = RequestLookups(read_requests(spark, src), tables)
+    look = RequestLookups(read_requests(spark, src), ScoringTables.from_source(spark, src))
     feats = VectorAssembler(inputCols=M.WINNER_FEATURES, outputCol="_x").transform(look.match_features)
     scored = model.transform(feats).withColumn("_p", vector_to_array("probability"))
     def prob(code: str) -> F.Column:

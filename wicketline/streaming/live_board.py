@@ -90,6 +90,13 @@ def read_board(spark: SparkSession, state_dir: str) -> DataFrame:
     return L.board_from_contributions(current)
 
 
+def touched_names(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame:
+    """Matches named by any version of the polls that a batch touched."""
+    contrib = spark.read.parquet(_log(state_dir, "contrib")).select("poll_id", "name", "batch_id")
+    polls = contrib.where(F.col("batch_id") == batch_id).select("poll_id")
+    return contrib.join(polls, "poll_id", "left_semi").select("name").distinct()
+
+
 def read_rejects(spark: SparkSession, state_dir: str) -> DataFrame:
     path = _log(state_dir, "rejects")
     if not _has_data(spark, path):
