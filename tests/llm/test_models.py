@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 
 from wicketline.llm.language import LanguageModel, Sentences, identify_languages, keep_identified
 from wicketline.llm.language_model import score_documents
@@ -83,14 +84,13 @@ def test_toxicity_finds_the_nearest_examples(spark):
     assert score_toxicity(docs, labels.limit(0)).filter("score > 0").count() == 0
 
 
-def test_language_model_equals_brute_force(spark):
-    random = np.random.default_rng(5)
-    texts = [" ".join(f"t{n}" for n in random.zipf(1.3, 60) % 900) for _ in range(30)] + ["", None, "alone"]
-    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], DOCS)
+def _assert_brute_force_scores(docs, texts, **options):
     words = [re.findall(r"\w+", t or "") for t in texts]
     single, total = Counter(w for x in words for w in x), sum(map(len, words))
     pairs = Counter(p for x in words for p in zip(x, x[1:]))
-    for row in score_documents(docs).collect():
+    rows = score_documents(docs, **options).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
         own = words[row.doc_id]
         mine = Counter(zip(own, own[1:]))
         score = [np.log10(single[w] / total) for w in own[:1]]
@@ -98,4 +98,22 @@ def test_language_model_equals_brute_force(spark):
             others = pairs[a, b] - mine[a, b]
             score.append(np.log10(others / single[a]) if others else np.log10(0.4 * single[b] / total))
         assert row.n_words == len(own)
-        assert row.score == (pytest.approx(np.mean(score), abs=0.01) if own else None)
+        assert row.score == (pytest.approx(np.mean(score), abs=1e-5) if own else None)
+
+
+@pytest.mark.parametrize("options", [{}, {"common": 100}, {"common": 1}])
+def test_language_model_equals_brute_force(spark, options):
+    random = np.random.default_rng(5)
+    texts = [" ".join(f"t{n}" for n in random.zipf(1.3, 60) % 900) for _ in range(30)] + ["", None, "alone"]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], DOCS)
+    _assert_brute_force_scores(docs, texts, **options)
+
+
+def test_words_with_similar_hashes_have_counts_of_their_own(spark):
+    by_start: dict[int, list[str]] = {}
+    for word in (f"t{n}" for n in range(5000)):
+        by_start.setdefault(xxhash.xxh3_64_intdigest(word) >> 45, []).append(word)
+    often, once = next(words[:2] for words in by_start.values() if len(words) > 1)
+    texts = [f"{often} and {often} or {often}"] * 20 + [f"{once} and more"]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], DOCS)
+    _assert_brute_force_scores(docs, texts)

@@ -5,17 +5,21 @@ pairs among the first word's occurrences; otherwise the model backs off to the
 word's own share, times a penalty.  A document's own pairs are taken off, as every
 text would know itself.
 
-Pairs of two very frequent words are few, since only so many words can each make
-up a given share of a text.  Their counts are broadcast.  All other pairs are
-exploded, gathered by their hash and counted, so no pair brings more than that
-share of the rows to a task.  Words are counted in a table of fixed size; rare
-words that share a slot share a count, which keeps shares above zero.
+Every word has a count of its own, under a 64-bit hash.  Only so many words can
+each make up a given share of all text.  These common words are broadcast; the
+counts of all others stay in a written table and are joined to the documents.
+
+Pairs of two very frequent words are few for the same reason, and their counts
+are broadcast.  All other pairs are exploded, gathered by their key and counted,
+so no pair brings more than that share of the rows to a task.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections import Counter
+from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,127 +30,221 @@ from pyspark.sql import functions as F
 from wicketline.llm.tables import read_table, written
 
 BACKOFF = 0.4
-SLOT_BITS = 19
-#: A word is frequent if it makes up at least one in so many words, so there are no more than these.
+#: A word is common if it makes up at least one in so many words, so there are no more than these.
+COMMON = 1 << 22
+#: The same for very frequent words.
 FREQUENT = 500
+#: Words that a worker remembers, and documents that it takes together.
+REMEMBERED, TOGETHER = 300_000, 100
+#: Stands for words that a worker doesn't remember; larger than any rank.
+UNSEEN = 1 << 62
 WORD = re.compile(r"\w+")
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    words = WORD.findall((text or "").lower())
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+def word_hashes(words: list[str]) -> np.ndarray:
+    """Hashes of words, all negative."""
+    found = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    return (found | np.uint64(1 << 63)).view(np.int64)
 
 
-def slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+def mixed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """64-bit hashes of pairs of numbers."""
+    code = (first.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) ^ second.view(np.uint64)
+    code = (code ^ (code >> np.uint64(32))) * np.uint64(0xC2B2AE3D27D4EB4F)
+    return code ^ (code >> np.uint64(29))
 
 
-def pair_keys(hashes: np.ndarray) -> np.ndarray:
-    """64-bit names of neighbouring words: both slots, then the bits left over for both hashes mixed."""
-    first, second = hashes[:-1], hashes[1:]
-    mixed = ((first * np.uint64(0x9E3779B97F4A7C15)) ^ second) * np.uint64(0xC2B2AE3D27D4EB4F)
-    shift, rest = np.uint64(64 - SLOT_BITS), np.uint64(64 - 2 * SLOT_BITS)
-    return ((first >> shift << shift) | (second >> shift << rest) | (mixed >> np.uint64(2 * SLOT_BITS))).view(np.int64)
+class Vocabulary:
+    """Numbers of words: their rank if they are common, else their hash, which is negative."""
 
+    def __init__(self, hashes: np.ndarray, times: np.ndarray, total: int):
+        ranked = np.lexsort((hashes, -times))
+        self.shares = np.log10(times[ranked] / total)
+        self.frequent = int((times >= total / FREQUENT).sum())
+        self.ranks = np.argsort(hashes[ranked])
+        self.hashes = hashes[ranked][self.ranks]
+        self.known: dict[str, int] = {}
 
-def _totals(docs: DataFrame, size: int, numbers: Callable[[str | None], np.ndarray]) -> DataFrame:
-    """number, times: how often each occurs in all texts; ``numbers`` gives those of one text, all below ``size``."""
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"known": {}}
+
+    def numbers(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of all words one after another, and the text that each belongs to."""
+        found = [WORD.findall((text or "").lower()) for text in texts]
+        words = list(chain.from_iterable(found))
+        numbers = np.fromiter(map(self.known.get, words, repeat(UNSEEN)), np.int64, len(words))
+        unseen = np.flatnonzero(numbers == UNSEEN)
+        new = [words[i] for i in unseen]
+        hashes = word_hashes(new)
+        if len(self.hashes):
+            place = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+            hashes = np.where(self.hashes[place] == hashes, self.ranks[place], hashes)
+        numbers[unseen] = hashes
+        if len(self.known) > REMEMBERED:
+            self.known = {}
+        self.known.update((word, number) for word, number in zip(new, hashes.tolist()) if number >= 0)
+        return numbers, np.repeat(np.arange(len(texts)), [len(words) for words in found])
+
+    def neighbours(self, numbers: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """First and second word of each pair, its text, and whether both words are very frequent."""
+        inside = owners[:-1] == owners[1:]
+        first, second = numbers[:-1][inside], numbers[1:][inside]
+        frequent = (first >= 0) & (first < self.frequent) & (second >= 0) & (second < self.frequent)
+        return first, second, owners[1:][inside], frequent
+
+    def shares_of(self, numbers: np.ndarray) -> np.ndarray:
+        """Logarithms of the words' shares, 0 for those that are not common."""
+        found = np.zeros(len(numbers))
+        found[numbers >= 0] = self.shares[numbers[numbers >= 0]]
+        return found
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), TOGETHER):
+            yield batch.slice(start, TOGETHER)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(size, np.int64)
-        for batch in batches:
-            found = [numbers(text) for text in batch.column("text").to_pylist()]
-            totals += np.bincount(np.concatenate(found), minlength=size)
-        held = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(totals[held])], ["number", "times"])
 
-    counted = docs.select("text").mapInArrow(count, "number long, times long")
-    return written(counted.groupBy("number").agg(F.sum("times").alias("times")), "word-counts")
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted() -> pa.RecordBatch:
+        times = pa.array(np.fromiter(counts.values(), np.int64, len(counts)))
+        return pa.RecordBatch.from_arrays([pa.array(word_hashes(list(counts))), times], ["number", "times"])
 
+    counts: Counter = Counter()
+    for part in _parts(batches):
+        for text in part.column("text").to_pylist():
+            counts.update(WORD.findall((text or "").lower()))
+        if len(counts) > REMEMBERED:
+            yield counted()
+            counts.clear()
+    yield counted()
 
-def _array(totals: DataFrame, size: int) -> np.ndarray:
-    frame = totals.toPandas()
-    totals = np.zeros(size, np.int64)
-    totals[frame["number"].to_numpy(np.int64)] = frame["times"].to_numpy(np.int64)
-    return totals
 
+def _summed(counts: DataFrame, name: str) -> DataFrame:
+    return written(counts.groupBy("number").agg(F.sum("times").alias("times")), name)
 
-def score_documents(docs: DataFrame, backoff: float = BACKOFF) -> DataFrame:
+
+def _arrays(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    table = counts.toArrow()
+    return table["number"].to_numpy(), table["times"].to_numpy()
+
+
+def score_documents(docs: DataFrame, backoff: float = BACKOFF, common: int = COMMON) -> DataFrame:
     """doc_id, n_words, score: the mean log10 score of a document's words.
 
     One row per doc_id; rows that share one are scored as parts of one document.
-    A null or wordless text has 0 words and a null score.  Other columns are ignored.
+    A null or wordless text has 0 words and a null score.  ``common`` bounds the
+    words that are broadcast and does not change the scores.  Other columns are ignored.
     """
     context = docs.sparkSession.sparkContext
-    counted = _totals(docs, 1 << SLOT_BITS, lambda text: slots(word_hashes(text)))
-    words = _array(counted, 1 << SLOT_BITS)
-    total = max(int(words.sum()), 1)
-    frequent = np.flatnonzero(words >= total / FREQUENT)
-    place = np.full(1 << SLOT_BITS, -1, np.int16)
-    place[frequent] = np.arange(len(frequent))
-    shares = np.log10(np.maximum(words, 1) / total).astype(np.float32)
-    width = max(len(frequent), 1)
-    shared = context.broadcast((place, shares))
-
-    def frequent_pairs(text: str | None) -> np.ndarray:
-        found = shared.value[0][slots(word_hashes(text))].astype(np.int64)
-        both = (found[:-1] >= 0) & (found[1:] >= 0)
-        return found[:-1][both] * width + found[1:][both]
-
-    pairs = context.broadcast(_array(_totals(docs, width * width, frequent_pairs), width * width))
+    counted = _summed(docs.select("text").mapInArrow(_count_words, "number long, times long"), "word-counts")
+    total = max(counted.agg(F.sum("times")).first()[0] or 0, 1)
+    is_common = F.col("times") >= total / common
+    words = Vocabulary(*_arrays(counted.filter(is_common)), total)
+    size, frequent, penalty = len(words.shares), words.frequent, float(np.log10(backoff))
+    vocabulary = context.broadcast(words)
+
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals, words = np.zeros(frequent**2, np.int64), vocabulary.value
+        for part in _parts(batches):
+            first, second, _, both = words.neighbours(*words.numbers(part.column("text").to_pylist()))
+            totals += np.bincount(first[both] * frequent + second[both], minlength=frequent**2)
+        held = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(totals[held])], ["number", "times"])
+
+    numbers, times = _arrays(_summed(docs.select("text").mapInArrow(count_pairs, "number long, times long"), "pair-counts"))
+    totals = np.zeros(frequent**2, np.int64)
+    totals[numbers] = times
+    pairs = context.broadcast(totals)
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place, shares = shared.value
+        """A row for each document, each of its words that are not common, and each pair not counted yet.
+
+        A pair of common words is named by one number in ``first``, all others by both words.
+        """
+        words = vocabulary.value
+        for part in _parts(batches):
+            texts = part.column("text").to_pylist()
+            numbers, owners = words.numbers(texts)
+            first, second, inside, both = words.neighbours(numbers, owners)
+            # As if no other pair were known; pairs that are add their difference.
+            score = np.bincount(owners, words.shares_of(numbers), len(texts)) + np.bincount(inside, minlength=len(texts)) * penalty
+            found, times = np.unique(inside[both] * frequent**2 + first[both] * frequent + second[both], return_counts=True)
+            if len(found):
+                owner, found = np.divmod(found, frequent**2)
+                others = pairs.value[found] - times
+                gain = np.log10(np.maximum(others, 1) / total) - words.shares[found // frequent] - words.shares[found % frequent] - penalty
+                score += np.bincount(owner, np.where(others > 0, gain * times, 0.0), len(texts))
+            rare = (first < 0) | (second < 0)
+            common_pairs = ~rare & ~both
+            found, found_times = np.unique(
+                inside[common_pairs] * size**2 + first[common_pairs] * size + second[common_pairs], return_counts=True
+            )
+            found_owner, found = np.divmod(found, max(size, 1) ** 2)
+            first, second, inside = first[rare], second[rare], inside[rare]
+            _, place, times = np.unique(mixed(mixed(first, second).view(np.int64), inside), return_index=True, return_counts=True)
+            single = numbers < 0
+            _, word, uses = np.unique(mixed(numbers[single], owners[single]), return_index=True, return_counts=True)
+            # The document's own row travels under a hash of the text.
+            own = word_hashes([text or "" for text in texts]) & (UNSEEN - 1)
+            parts = [
+                (np.arange(len(texts)), 0, np.bincount(owners[~single], minlength=len(texts)), score, 0, own),
+                (found_owner, found_times, 0, 0.0, 0, found),
+                (inside[place], times, 0, 0.0, second[place], first[place]),
+                (owners[single][word], 0, uses, 0.0, 0, numbers[single][word]),
+            ]
+            columns = [np.concatenate(c) for c in zip(*(np.broadcast_arrays(*p) for p in parts))]
+            order = np.argsort(columns[0], kind="stable")  # rows of a document side by side take less room
+            owner, times, count, score, second, first = (c[order] for c in columns)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    part.column("doc_id").take(pa.array(owner)),
+                    pa.array(times.astype(np.int32)),
+                    pa.array(count.astype(np.int32)),
+                    pa.array(score),
+                    pa.array(second),
+                    pa.array(first),
+                ],
+                ["doc_id", "times", "words", "score", "second", "first"],
+            )
+
+    def add_gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What each row adds to its document's score, and how often the share of a word that is not common counts."""
+        words = vocabulary.value
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                hashes = word_hashes(text)
-                own = slots(hashes)
-                # As if no pair were known; pairs that are add their difference.
-                score = float(shares[own].sum(dtype=np.float64)) + max(len(own) - 1, 0) * np.log10(backoff)
-                found = place[own].astype(np.int64)
-                both = (found[:-1] >= 0) & (found[1:] >= 0)
-                known, times = np.unique(found[:-1][both] * width + found[1:][both], return_counts=True)
-                others = pairs.value[known] - times
-                known, times, others = known[others > 0], times[others > 0], others[others > 0]
-                first, second = frequent[known // width], frequent[known % width]
-                gain = np.log10(others / total) - shares[first] - shares[second] - np.log10(backoff)
-                keys, counts = np.unique(pair_keys(hashes)[~both] if len(own) > 1 else np.zeros(0, np.int64), return_counts=True)
-                size = len(keys) + 1
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        # The document's own row travels under a hash of the text.
-                        pa.array(np.append(keys, np.int64(xxhash.xxh3_64_intdigest(text or "") >> 1))),
-                        pa.array([doc_id] * size, pa.int64()),
-                        pa.array(np.append(counts, 0).astype(np.int32)),
-                        pa.array(np.append(np.zeros(size - 1, np.int32), len(own)).astype(np.int32)),
-                        pa.array(np.append(np.zeros(size - 1), score + gain @ times)),
-                    ],
-                    ["pair", "doc_id", "times", "words", "score"],
-                )
+            times, count, score, second, first, others = (c.to_numpy() for c in batch.columns[1:])
+            score, pair, rare = score.copy(), times > 0, (first < 0) | (second < 0)
+            one, other = np.divmod(first, max(size, 1))
+            one, other = np.where(rare, first, one)[pair], np.where(rare, second, other)[pair]
+            shares = words.shares_of(one) + words.shares_of(other)
+            score[pair] = times[pair] * (np.log10(others[pair] / total) - shares - penalty)
+            single, left, right = np.flatnonzero(~pair & rare), np.flatnonzero(pair)[one < 0], np.flatnonzero(pair)[other < 0]
+            more = np.concatenate([single, left, right])
+            none = np.zeros(len(more), np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.concat_arrays([batch.column("doc_id"), batch.column("doc_id").take(pa.array(more))]),
+                    pa.array(np.concatenate([count, none])),
+                    pa.array(np.concatenate([score, none])),
+                    pa.concat_arrays([pa.nulls(len(batch), pa.int64()), pa.array(np.concatenate([first[single], first[left], second[right]]))]),
+                    pa.array(np.concatenate([np.zeros(len(batch), np.int32), count[single], -times[left], -times[right]])),
+                ],
+                ["doc_id", "words", "score", "word", "uses"],
+            )
 
     exploded = docs.select("doc_id", "text").mapInArrow(
-        explode, "pair long, doc_id long, times int, words int, score double"
-    )
-    others = F.sum("times").over(Window.partitionBy("pair")) - F.col("times")
-    slot = (1 << SLOT_BITS) - 1
-    table = counted.select(F.col("number").alias("slot"), F.log10(F.col("times") / total).alias("share"))
-    first, second = (
-        F.broadcast(table.select(F.col("slot").alias(f"{n}_slot"), F.col("share").alias(f"{n}_share")))  # at most 2**SLOT_BITS rows
-        for n in ("first", "second")
+        explode, "doc_id long, times int, words int, score double, second long, first long"
     )
+    others = F.sum("times").over(Window.partitionBy("first", "second")) - F.col("times")
     known = exploded.withColumn("others", others).filter("others > 0 or times = 0")
-    scored = (
-        known.join(first, F.shiftrightunsigned("pair", 64 - SLOT_BITS) == F.col("first_slot"), "left")
-        .join(second, F.shiftrightunsigned("pair", 64 - 2 * SLOT_BITS).bitwiseAND(slot) == F.col("second_slot"), "left")
-        .withColumn(
-            "gain",
-            F.when(F.col("times") == 0, F.col("score")).otherwise(
-                F.col("times")
-                * (F.log10(F.col("others") / total) - F.col("first_share") - F.col("second_share") - np.log10(backoff).item())
-            ),
-        )
-    )
-    sums = scored.groupBy("doc_id").agg(F.sum("words").alias("n_words"), F.sum("gain").alias("total"))
+    gains = known.mapInArrow(add_gains, "doc_id long, words int, score double, word long, uses int")
+    sums = gains.groupBy("doc_id", "word").agg(*(F.sum(c).alias(c) for c in ("words", "score", "uses")))
+    rare = counted.filter(~is_common).select("number", F.log10(F.col("times") / total).alias("share"))
+    # Rows without a word match nothing; a positive hash spreads them over the tasks.
+    number = F.coalesce("word", F.xxhash64("doc_id").bitwiseAND((1 << 63) - 1))
+    scored = sums.withColumn("of_number", number).join(rare, F.col("of_number") == F.col("number"), "left")
+    gain = F.col("score") + F.coalesce(F.col("uses") * F.col("share"), F.lit(0.0))
+    sums = scored.groupBy("doc_id").agg(F.sum("words").alias("n_words"), F.sum(gain).alias("total"))
     return sums.select(
         "doc_id", "n_words", F.when(F.col("n_words") > 0, F.col("total") / F.col("n_words")).alias("score")
     )
