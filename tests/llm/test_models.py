@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -59,6 +60,13 @@ def test_languages(spark):
     assert {r.doc_id for r in keep_identified(docs).collect()} == set(range(120)) | {502}
 
 
+def test_texts_stay_if_no_language_can_be_learned(spark):
+    held_out = next(i for i in range(100, 200) if zlib.crc32(str(i).encode()) % 5 == 0)
+    rows = [(1, "Kato miko", None, "s", None), (2, None, None, "s", None), (3, "12 !", None, "s", None), (held_out, "kelo", "aa", "s", None)]
+    kept = keep_identified(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted(tuple(r) for r in kept) == [rows[0], rows[3]]
+
+
 def test_model_labels_switching_text_word_by_word():
     model = LanguageModel(["aa", "bb"])
     texts, languages = ["kato kelo miko. tako kelo kato"] * 30 + ["shurn brish thrun. grush brish shurn"] * 30, ["aa"] * 30 + ["bb"] * 30

@@ -238,8 +238,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None = None) -> D
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel | None = None) -> DataFrame:
-    """``docs`` without texts that have no language; ``lang`` becomes the language found."""
-    shared = docs.sparkSession.sparkContext.broadcast(model or train(docs))
+    """``docs`` without texts that have no language; ``lang`` becomes the language found.
+
+    If no row has a language to learn from, every text with a letter stays and keeps its ``lang``.
+    """
+    model = model or train(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
     place = docs.columns.index("lang")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
