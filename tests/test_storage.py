@@ -21,3 +21,12 @@ def test_stages_follow_the_source(spark, tmp_path):
     assert len(storage.list_subdirs(spark, before)) == 1
     rows.filter(F.col("match_id") % 2 != 0).write.mode("append").parquet(f"{source}/deliveries.parquet")
     assert clean_deliveries_job(spark, source).count() == clean_deliveries_job(spark, data_dir("sf0.001")).count() > half
+
+
+def test_new_requests_rebuild_nothing(spark, tmp_path):
+    source = f"file://{tmp_path}/source"
+    spark.range(1).write.parquet(f"{source}/deliveries.parquet")
+    before = storage.job_dir(spark, "models", source), storage.job_dir(spark, "forecasts", source, ("match_requests",))
+    spark.range(1).write.parquet(f"{source}/match_requests.parquet")
+    assert storage.job_dir(spark, "models", source) == before[0]
+    assert storage.job_dir(spark, "forecasts", source, ("match_requests",)) != before[1]

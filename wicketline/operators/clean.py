@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wicketline.functions.columns import empty_to_null, parse_date_text
-from wicketline.sources.schemas import DELIVERIES
+from wicketline.sources.schemas import DELIVERIES, DELIVERY_KEY
 
-DELIVERY_KEY = ["match_id", "innings", "over", "ball"]
 CONTENT_COLUMNS = [f.name for f in DELIVERIES.fields if f.name != "match_id"]
 
 

@@ -50,20 +50,18 @@ def feature_tables(spark: SparkSession, src: str, deliveries: DataFrame | None =
 
 def publish_feature_tables(spark: SparkSession, src: str, deliveries: DataFrame | None = None,
                            build: str = "") -> DataFrame:
-    """Write a new version of each of the seven tables; report their row counts."""
-    root = tables_dir(spark, src, build)
-    rows = []
-    for name, df in feature_tables(spark, src, deliveries).items():
-        schema = FEATURE_TABLE_SCHEMAS[name]
-        storage.publish(df.select(*schema.fieldNames()), f"{root}/{name}")
-        rows.append((name, storage.read_published(spark, f"{root}/{name}", schema).count()))
-    return spark.createDataFrame(rows, "table string, rows long")
+    """Write the seven tables as one new version; report their row counts."""
+    tables = {name: df.select(*FEATURE_TABLE_SCHEMAS[name].fieldNames())
+              for name, df in feature_tables(spark, src, deliveries).items()}
+    return storage.publish_set(tables, tables_dir(spark, src, build))
 
 
 def read_feature_table(spark: SparkSession, src: str, name: str) -> DataFrame:
-    """Newest published version with its declared schema; empty when absent."""
-    return storage.read_published(spark, f"{tables_dir(spark, src)}/{name}",
-                                  FEATURE_TABLE_SCHEMAS[name])
+    """The table in the newest complete set, with its declared schema; empty when absent."""
+    path, schema = storage.latest_set(spark, tables_dir(spark, src)), FEATURE_TABLE_SCHEMAS[name]
+    if path is None or not storage.is_complete(spark, f"{path}/{name}"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/{name}")
 
 
 def published_scoring_tables(spark: SparkSession, src: str) -> ScoringTables:
@@ -104,7 +102,7 @@ def planned_fixture_forecast(spark: SparkSession, src: str) -> DataFrame:
     """
     from wicketline.plans.requests import RequestLookups
 
-    if storage.latest_version(spark, f"{tables_dir(spark, src)}/player_snapshot") is None:
+    if storage.latest_set(spark, tables_dir(spark, src)) is None:
         publish_feature_tables(spark, src)
     tables = published_scoring_tables(spark, src)
     requests = read_requests(spark, src)
@@ -116,7 +114,7 @@ def planned_fixture_forecast(spark: SparkSession, src: str) -> DataFrame:
            .select("request_id", "planned", "par", "prob_t1", "prob_t2", "reason",
                    F.coalesce(F.col("_t.batter"), F.array().cast("array<string>"))
                    .alias("top_batters")))
-    path = storage.publish(out, storage.job_dir(spark, "forecasts", src))
+    path = storage.publish(out, storage.job_dir(spark, "forecasts", src, ("deliveries", "match_requests")))
     return spark.read.parquet(path)
 
 

@@ -25,7 +25,9 @@ DELIVERIES_RAW = struct(
     ("toss_winner", S), ("toss_decision", S), ("source_order", L),
 )
 
-# The clean fact table: one row per (match_id, innings, over, ball).
+DELIVERY_KEY = ["match_id", "innings", "over", "ball"]
+
+# The clean fact table: one row per delivery key.
 DELIVERIES = struct(
     ("match_id", L), ("date", T.DateType()), ("match_format", S),
     ("batting_team", S), ("bowling_team", S), ("innings", I), ("over", I),
@@ -59,6 +61,11 @@ MATCH_REQUESTS = struct(
     ("is_t20", I), ("is_odi", I), ("first_runs", D), ("first_wks", D),
 )
 
+DELIVERY_DETAILS = struct(
+    ("match_id", L), ("innings", I), ("over", I), ("ball", I),
+    ("non_striker", S), ("dismissal_kind", S),
+)
+
 TYPED_NAMES = struct(("entry_id", L), ("kind", S), ("text", S))
 
 # One match document.  Every field is optional; numbers inside are read as
@@ -142,4 +149,5 @@ SOURCE_SCHEMAS = {
     "scoreboard_polls": SCOREBOARD_POLLS,
     "match_requests": MATCH_REQUESTS,
     "typed_names": TYPED_NAMES,
+    "delivery_details": DELIVERY_DETAILS,
 }

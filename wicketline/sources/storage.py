@@ -43,23 +43,26 @@ def source_key(source_dir: str, files: tuple = ()) -> str:
     return hashlib.sha1(repr((source_dir.rstrip("/"), *files)).encode()).hexdigest()[:12]
 
 
-def source_files(spark: SparkSession, source_dir: str) -> tuple:
-    """Path, size and modification time of every file below a source folder."""
-    fs, root, _ = _fs(spark, source_dir)
-    files, found = fs.listFiles(root, True), []
-    while files.hasNext():
-        file = files.next()
-        found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+def source_files(spark: SparkSession, source_dir: str, tables: tuple[str, ...]) -> tuple:
+    """Path, size and modification time of every file of some source tables."""
+    found = []
+    for table in tables:
+        fs, path, _ = _fs(spark, f"{source_dir.rstrip('/')}/{table}.parquet")
+        files = fs.listFiles(path, True) if fs.exists(path) else None
+        while files is not None and files.hasNext():
+            file = files.next()
+            found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
     return tuple(sorted(found))
 
 
-def job_dir(spark: SparkSession, job: str, source_dir: str) -> str:
-    """Folder of what a job derives from the source as it is now.
+def job_dir(spark: SparkSession, job: str, source_dir: str, tables: tuple[str, ...] = ("deliveries",)) -> str:
+    """Folder of what a job derives from some source tables as they are now.
 
-    Stages, tables and models there are reused only while no file of the source
-    has changed; new or replaced files lead to a fresh folder.
+    Stages, tables and models there are reused only while no file of ``tables``
+    has changed; new or replaced files lead to a fresh folder.  Other tables of
+    the source, such as new requests, change nothing.
     """
-    return f"{storage_root(spark)}/{job}/{source_key(source_dir, source_files(spark, source_dir))}"
+    return f"{storage_root(spark)}/{job}/{source_key(source_dir, source_files(spark, source_dir, tables))}"
 
 
 def lasting_dir(spark: SparkSession, job: str, source_dir: str) -> str:
@@ -123,6 +126,27 @@ def read_published(
     return spark.read.schema(schema).parquet(path)
 
 
+def publish_set(tables: dict[str, DataFrame], root: str) -> DataFrame:
+    """Write several tables as one version and report their rows: table, rows.
+
+    The report is written last.  Readers take the newest version that has one,
+    so a job stopped between two tables leaves them on the previous set.
+    """
+    path = f"{root}/{new_version()}"
+    for name, df in tables.items():
+        df.write.parquet(f"{path}/{name}")
+    spark = next(iter(tables.values())).sparkSession
+    rows = [(name, spark.read.schema(df.schema).parquet(f"{path}/{name}").count()) for name, df in tables.items()]
+    spark.createDataFrame(rows, "table string, rows long").coalesce(1).write.parquet(f"{path}/report")
+    return spark.read.schema("table string, rows long").parquet(f"{path}/report")
+
+
+def latest_set(spark: SparkSession, root: str) -> str | None:
+    """Folder of the newest complete set of tables."""
+    complete = [v for v in list_subdirs(spark, root) if is_complete(spark, f"{root}/{v}/report")]
+    return f"{root}/{complete[-1]}" if complete else None
+
+
 def write_stage(df: DataFrame, stage_dir: str) -> str:
     """Write one job stage once and return its path.
 
