@@ -195,16 +195,18 @@ PLAYER_FEATURE_COLUMNS = [
 ]
 
 
-def player_features(clean: DataFrame, milestone: int = 50) -> DataFrame:
+def player_features(clean: DataFrame, milestone: int = 50, order: DataFrame | None = None) -> DataFrame:
     """The 32-column point-in-time player table, one row per player-match.
 
+    ``order`` gives the batting positions where ``clean`` lacks the other batters.
+
     Histories come from windows over the per-match totals, so the table is
     built with one exchange on ``batter`` (format and venue histories share
     it) plus the per-match joins of batting order and attack history.
     """
     pm = player_match_totals(clean, milestone).repartition("batter")
     feats = with_venue_average(with_form(with_career_stats(pm)))
-    order = batting_order(clean)
+    order = batting_order(clean) if order is None else order
     attack = attack_history(matchup_history(clean))
     joined = (
         feats.join(order, ["match_id", "batter"], "left")

@@ -9,6 +9,9 @@ saved models.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -28,6 +31,7 @@ from wicketline.sources import storage
 from wicketline.sources.tables import read_requests
 
 TEST_SHARE, SEED = 0.2, 42
+CODES = "vocabulary string, label string, code int"
 RUNS_FEATURES = [
     "batter_enc", "bat_enc", "bowl_enc", "ven_enc", "career_runs_avg", "career_strike_rate",
     "career_matches", "ema_form", "recent_form_5", "form_momentum", "consistency",
@@ -41,9 +45,9 @@ QUICK_OUT_FEATURES = [
     "career_runs_avg", "opp_attack_hist_dismiss", "opp_attack_hist_sr", "is_t20", "is_odi",
 ]
 FEATURE_LISTS = {"winner": M.WINNER_FEATURES, "runs": RUNS_FEATURES, "quick_out": QUICK_OUT_FEATURES}
-# Trees per boosted learner and folds of the stack; MLlib boosts
-# sequentially, so these bound the training time.
-DEFAULT_CONFIG = StackConfig(trees=5, folds=2)
+PLAYER_KEY = ["match_id", "batter", "batting_team"]
+KEYS = {"winner": ["match_id"], "runs": PLAYER_KEY, "quick_out": PLAYER_KEY}
+DEFAULT_CONFIG = StackConfig()
 
 
 # --- datasets ------------------------------------------------------------
@@ -123,18 +127,36 @@ def _latest_model(spark: SparkSession, root: str) -> str | None:
     return f"{root}/{versions[-1]}" if versions else None
 
 
-def save_model(spark: SparkSession, model, root: str) -> str:
-    path = f"{root}/{storage.new_version()}"
-    model.save(spark, path)
-    return path
+def _read_model(spark: SparkSession, name: str, path: str):
+    return WeightedBoost.load(spark, path) if name == "quick_out" else StackedModel.load(spark, path)
 
 
 def load_model(spark: SparkSession, src: str, name: str, tag: str = "",
                cfg: StackConfig = DEFAULT_CONFIG):
     path = _latest_model(spark, model_dir(spark, src, name, tag, cfg))
-    if path is None:
-        return None
-    return WeightedBoost.load(spark, path) if name == "quick_out" else StackedModel.load(spark, path)
+    return None if path is None else _read_model(spark, name, path)
+
+
+def saved_codes(spark: SparkSession, src: str, name: str = "winner") -> DataFrame:
+    """The vocabularies that a saved model was trained with."""
+    return spark.read.schema(CODES).parquet(f"{_latest_model(spark, model_dir(spark, src, name))}/vocabularies")
+
+
+def _fitted(spark: SparkSession, src: str, name: str, tag: str, cfg: StackConfig, data: Datasets,
+            test: DataFrame, fit: Callable):
+    """The saved model of ``name``; without one it is fitted and saved.
+
+    Beside the model lie its vocabularies and what the fitted model predicts for the
+    test part.  The feature list is written last and marks the folder as complete.
+    """
+    model = load_model(spark, src, name, tag, cfg)
+    if model is None:
+        model = fit()
+        path = f"{model_dir(spark, src, name, tag, cfg)}/{storage.new_version()}"
+        data.codes.select("vocabulary", "label", "code").write.parquet(f"{path}/vocabularies")
+        model.transform(test).select(*KEYS[name], "prediction").write.parquet(f"{path}/test_predictions")
+        model.save(spark, path)
+    return model
 
 
 # --- training ------------------------------------------------------------
@@ -201,11 +223,10 @@ def train_winner(spark: SparkSession, src: str, cfg: StackConfig = DEFAULT_CONFI
     else:
         train, test = _split_parts(feats, split_table(data), "winner", ["match_id"], spark, src,
                                    tag)
-    model = None if point_in_time else load_model(spark, src, "winner", tag, cfg)
-    if model is None:
-        model = fit_stack(train, M.WINNER_FEATURES, "target", ["match_id"], "classifier", cfg)
-        if not point_in_time:
-            save_model(spark, model, model_dir(spark, src, "winner", tag, cfg))
+    def fit() -> StackedModel:
+        return fit_stack(train, M.WINNER_FEATURES, "target", KEYS["winner"], "classifier", cfg)
+
+    model = fit() if point_in_time else _fitted(spark, src, "winner", tag, cfg, data, test, fit)
     return model, train, test
 
 
@@ -233,11 +254,8 @@ def train_runs(spark: SparkSession, src: str, cfg: StackConfig = DEFAULT_CONFIG,
     data = data or Datasets(spark, src)
     key = ["match_id", "batter"]
     train, test = _split_parts(data.players(), split_table(data), "runs", key, spark, src, tag)
-    model = load_model(spark, src, "runs", tag, cfg)
-    if model is None:
-        model = fit_stack(train, RUNS_FEATURES, "runs_scored", ["match_id", "batter", "batting_team"],
-                          "regressor", cfg)
-        save_model(spark, model, model_dir(spark, src, "runs", tag, cfg))
+    model = _fitted(spark, src, "runs", tag, cfg, data, test, lambda: fit_stack(
+        train, RUNS_FEATURES, "runs_scored", PLAYER_KEY, "regressor", cfg))
     return model, train, test
 
 
@@ -261,12 +279,9 @@ def train_quick(spark: SparkSession, src: str, cfg: StackConfig = DEFAULT_CONFIG
     players = data.players()
     train, test = _split_parts(players, split_table(data), "quick_out", ["match_id", "batter"],
                                spark, src, tag)
-    model = load_model(spark, src, "quick_out", tag, cfg)
-    if model is None:
-        # Weighted on the whole player table, before the split.
-        weight = class_weights(players).first()["weight"]
-        model = fit_weighted_boost(train, QUICK_OUT_FEATURES, "quick_out", weight, cfg)
-        save_model(spark, model, model_dir(spark, src, "quick_out", tag, cfg))
+    # Weighted on the whole player table, before the split.
+    model = _fitted(spark, src, "quick_out", tag, cfg, data, test, lambda: fit_weighted_boost(
+        train, QUICK_OUT_FEATURES, "quick_out", PLAYER_KEY, class_weights(players).first()["weight"], cfg))
     return model, train, test
 
 
@@ -290,19 +305,17 @@ def class_weights_job(spark: SparkSession, src: str) -> DataFrame:
 
 def model_roundtrip_job(spark: SparkSession, src: str, data: Datasets | None = None,
                         tag: str = "") -> DataFrame:
-    """Save each model again, reload it and compare test predictions."""
+    """Reload each saved model and compare it with what it predicted before it was saved."""
     data = data or Datasets(spark, src)
     rows = []
-    for name, trainer, key in (("winner", train_winner, ["match_id"]),
-                               ("runs", train_runs, ["match_id", "batter"]),
-                               ("quick_out", train_quick, ["match_id", "batter"])):
-        model, _, test = trainer(spark, src, data=data, tag=tag)
-        path = save_model(spark, model, f"{storage.job_dir(spark, 'roundtrip', src)}/{name}")
-        again = (WeightedBoost if name == "quick_out" else StackedModel).load(spark, path)
-        a = model.transform(test).select(*key, F.col("prediction").alias("_a"))
-        b = again.transform(test).select(*key, F.col("prediction").alias("_b"))
-        diff = a.join(b, key, "full").where(~F.col("_a").eqNullSafe(F.col("_b"))).count()
-        rows.append((name, len(FEATURE_LISTS[name]), int(diff == 0)))
+    for name, trainer in (("winner", train_winner), ("runs", train_runs), ("quick_out", train_quick)):
+        test = trainer(spark, src, data=data, tag=tag)[2]
+        path = _latest_model(spark, model_dir(spark, src, name, tag))
+        before = spark.read.parquet(f"{path}/test_predictions")
+        again = _read_model(spark, name, path)
+        after = again.transform(test).select(*before.columns)
+        same = before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty()
+        rows.append((name, len(again.features), int(same)))
     return spark.createDataFrame(rows, "model string, features int, identical int")
 
 
@@ -318,7 +331,16 @@ def trained_model(spark: SparkSession, src: str, name: str):
 
 
 def trained_models(spark: SparkSession, src: str) -> dict:
-    return {name: trained_model(spark, src, name) for name in FEATURE_LISTS}
+    """The three models by name, and under ``codes`` the vocabularies they were trained with."""
+    models = {name: trained_model(spark, src, name) for name in FEATURE_LISTS}
+    return models | {"codes": saved_codes(spark, src)}
+
+
+def winner_scores(model: StackedModel, look: RequestLookups) -> DataFrame:
+    """request_id, prob_t1, prob_t2 in percent, for the requests that can be scored."""
+    share = (vector_to_array("probability")[1] * 100.0).alias("prob_t1")
+    return model.transform(look.match_features).select("request_id", share).withColumn(
+        "prob_t2", 100.0 - F.col("prob_t1"))
 
 
 def score_requests(spark: SparkSession, src: str, requests: DataFrame | None = None,
@@ -330,17 +352,12 @@ def score_requests(spark: SparkSession, src: str, requests: DataFrame | None = N
     """
     models = models or trained_models(spark, src)
     requests = requests if requests is not None else read_requests(spark, src)
-    tables = tables or ScoringTables.from_source(spark, src)
+    tables = replace(tables or ScoringTables.from_source(spark, src), codes=models["codes"])
     look = RequestLookups(requests, tables)
-    probs = models["winner"].transform(look.match_features).select(
-        "request_id", (vector_to_array("probability")[1] * 100.0).alias("prob_t1"))
     base = R.distinct_requests(requests).select("request_id").join(look.par, "request_id").join(
         look.quality.select("request_id", "reason"), "request_id")
-    winners = base.join(probs, "request_id", "left").select(
-        "request_id",
-        F.when(F.col("reason").isNull(), F.col("prob_t1")).alias("prob_t1"),
-        F.when(F.col("reason").isNull(), 100.0 - F.col("prob_t1")).alias("prob_t2"),
-        "par", "reason")
+    winners = base.join(winner_scores(models["winner"], look), "request_id", "left").select(
+        "request_id", "prob_t1", "prob_t2", "par", "reason")
     bf = with_codes(look.batter_features, tables.codes, "batter", "team1", "team2", "venue")
     runs = models["runs"].transform(bf).select(
         "request_id", "batter", F.greatest(F.col("prediction"), F.lit(0.0)).alias("expected_runs"))
