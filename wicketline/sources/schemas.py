@@ -55,6 +55,10 @@ SCOREBOARD_POLLS = struct(
     ("payload", S),
 )
 
+POLL_FILES = T.StructType(
+    [T.StructField("file_id", L), T.StructField("landed_at", T.TimestampType()), *SCOREBOARD_POLLS.fields]
+)
+
 MATCH_REQUESTS = struct(
     ("request_id", L), ("venue", S), ("team1", S), ("team2", S),
     ("t1_roster", T.ArrayType(S)), ("t2_roster", T.ArrayType(S)),
@@ -150,4 +154,5 @@ SOURCE_SCHEMAS = {
     "match_requests": MATCH_REQUESTS,
     "typed_names": TYPED_NAMES,
     "delivery_details": DELIVERY_DETAILS,
+    "poll_files": POLL_FILES,
 }
