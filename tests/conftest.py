@@ -13,7 +13,7 @@ import pytest
 
 from wicketline.session import build_session
 
-TABLES = ("deliveries", "match_files", "scoreboard_polls", "match_requests", "typed_names")
+TABLES = ("deliveries", "match_files", "scoreboard_polls", "match_requests", "typed_names", "delivery_details")
 
 
 def data_dir(scale: str = "sf0.01") -> str:

@@ -7,10 +7,11 @@ and repeated keys).
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck
-from wicketline.operators import catalog, clean, documents, live, matches, players, teams, venues
+from wicketline.operators import careers, catalog, clean, documents, live, matches, players, scorecards, teams, venues
 from wicketline.plans import features as J
 from wicketline.plans import ingest as IJ
 from wicketline.plans import live as LJ
@@ -37,6 +38,12 @@ CASES = {
     "player_snapshot": (J.player_snapshot_job, players.PLAYER_SNAPSHOT_SQL),
     "per_innings_player_rows": (J.per_innings_player_rows_job, players.PER_INNINGS_PLAYER_ROWS_SQL),
     "roster_strength": (J.roster_strength_job, players.ROSTER_STRENGTH_SQL),
+    "bowler_career_stats": (J.bowler_career_stats_job, careers.BOWLER_CAREER_STATS_SQL),
+    "batter_phase_strike_rates": (J.batter_phase_strike_rates_job, careers.BATTER_PHASE_STRIKE_RATES_SQL),
+    "request_attack_history": (J.request_attack_history_job, careers.REQUEST_ATTACK_HISTORY_SQL),
+    "batting_scorecards": (J.batting_scorecards_job, scorecards.BATTING_SCORECARDS_SQL),
+    "batting_partnerships": (J.batting_partnerships_job, scorecards.BATTING_PARTNERSHIPS_SQL),
+    "projection_backtest": (J.projection_backtest_job, scorecards.PROJECTION_BACKTEST_SQL),
     "match_headers": (J.match_headers_job, matches.MATCH_HEADERS_SQL),
     "first_innings_summary": (J.first_innings_summary_job, matches.FIRST_INNINGS_SUMMARY_SQL),
     "phase_summary": (J.phase_summary_job, matches.PHASE_SUMMARY_SQL),
@@ -92,3 +99,25 @@ def test_request_job_equals_reference_sql(spark, name, scale):
     job = getattr(RJ, f"{name}_job")
     src = data_dir(scale)
     assert_same_rows(job(spark, src), duck(src).sql(getattr(R, REQUEST_CASES[name])))
+
+
+def test_per_innings_features(spark):
+    src = data_dir("sf0.01")
+    rows = J.per_innings_player_features_job(spark, src)
+    # Who never batted twice in a match has the values of the per-match table.
+    twice = rows.groupBy("match_id", "batter").count().where("count > 1").select("batter").distinct()
+    names = [c for c in rows.columns if c != "innings"]
+    once, known = rows.join(twice, "batter", "left_anti"), J.build_player_features_job(spark, src)
+    plain = known.join(twice, "batter", "left_anti").select(*names)
+    assert once.count() and once.select(*names).exceptAll(plain).isEmpty() and plain.exceptAll(once.select(*names)).isEmpty()
+
+
+def test_second_innings_knows_the_first(spark):
+    """A made-up batter with 60 runs over innings 1 and 3 of a first match, then another match."""
+    from wicketline.operators.careers import per_innings_player_features
+
+    balls = [(1, "2026-01-01", i, b, 6) for i in (1, 3) for b in range(5)] + [(2, "2026-01-09", 1, 0, 1)]
+    clean_rows = spark.createDataFrame(balls, "match_id long, date string, innings int, ball int, runs_batter int").selectExpr(
+        "*", "'Test' match_format", "'V' venue", "'A' batter", "0 over").withColumn("date", F.to_date("date"))
+    rows = {(r.match_id, r.innings): r for r in per_innings_player_features(clean_rows).collect()}
+    assert [rows[k].career_runs_avg for k in ((1, 1), (1, 3))] == [0, 60] and rows[2, 1].career_matches == 2

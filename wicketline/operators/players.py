@@ -37,6 +37,14 @@ def _last(n: int, *keys: str, order=HISTORY_ORDER) -> Window:
     return _history(*keys, order=order).rowsBetween(-n, -1)
 
 
+def batting_labels(milestone: int = 50) -> dict[str, Column]:
+    """Labels of a match's totals; ``quick_out`` needs no dismissal."""
+    return {
+        "scored_50": (F.col("runs_scored") >= milestone).cast("int"),
+        "quick_out": ((F.col("runs_scored") < 10) & (F.col("balls_faced") <= 10)).cast("int"),
+    }
+
+
 def player_match_totals(clean: DataFrame, milestone: int = 50) -> DataFrame:
     """Each batter's runs, balls and boundaries per match with labels.
 
@@ -52,8 +60,7 @@ def player_match_totals(clean: DataFrame, milestone: int = 50) -> DataFrame:
     )
     return pm.select(
         *PM_KEYS, "runs_scored", "balls_faced", "boundaries",
-        (F.col("runs_scored") >= milestone).cast("int").alias("scored_50"),
-        ((F.col("runs_scored") < 10) & (F.col("balls_faced") <= 10)).cast("int").alias("quick_out"),
+        *[label.alias(name) for name, label in batting_labels(milestone).items()],
         is_t20("match_format").alias("is_t20"),
         is_odi("match_format").alias("is_odi"),
     )
@@ -119,9 +126,9 @@ def attack_history(matchups: DataFrame) -> DataFrame:
     )
 
 
-def with_career_stats(pm: DataFrame, keys=("batter", "match_format")) -> DataFrame:
+def with_career_stats(pm: DataFrame, keys=("batter", "match_format"), order=HISTORY_ORDER) -> DataFrame:
     """Prior career figures per batter and format; 0 without history."""
-    prior, hist = _prior(*keys), _history(*keys)
+    prior, hist = _prior(*keys, order=order), _history(*keys, order=order)
 
     def psum(c: str) -> Column:
         return F.coalesce(F.sum(c).over(prior), F.lit(0)).cast("long")
@@ -146,7 +153,7 @@ def with_career_stats(pm: DataFrame, keys=("batter", "match_format")) -> DataFra
 
 
 def with_form(pm: DataFrame, keys=("batter", "match_format"), recent_n: int = 5,
-              consistency_n: int = 10, min_periods: int = 3) -> DataFrame:
+              consistency_n: int = 10, min_periods: int = 3, order=HISTORY_ORDER) -> DataFrame:
     """Exponential form, momentum, recent form and consistency before each match.
 
     One bounded frame collects up to ``ema_frame_rows(0.1)`` earlier scores
@@ -154,11 +161,11 @@ def with_form(pm: DataFrame, keys=("batter", "match_format"), recent_n: int = 5,
     that one array.
     """
     span = ema_frame_rows(min(EMA_ALPHA, MOMENTUM_FAST, MOMENTUM_SLOW))
-    recent = _last(recent_n, *keys)
-    last10 = _last(consistency_n, *keys)
+    recent = _last(recent_n, *keys, order=order)
+    last10 = _last(consistency_n, *keys, order=order)
     out = pm.select(
         "*",
-        F.collect_list("runs_scored").over(_last(span, *keys)).alias("_hist"),
+        F.collect_list("runs_scored").over(_last(span, *keys, order=order)).alias("_hist"),
         F.coalesce(F.avg("runs_scored").over(recent), F.lit(0.0)).alias("recent_form_5"),
         F.count("runs_scored").over(last10).alias("_c10"),
         F.avg("runs_scored").over(last10).alias("_m10"),
@@ -176,9 +183,9 @@ def with_form(pm: DataFrame, keys=("batter", "match_format"), recent_n: int = 5,
     )
 
 
-def with_venue_average(pm: DataFrame) -> DataFrame:
+def with_venue_average(pm: DataFrame, order=HISTORY_ORDER) -> DataFrame:
     """A batter's mean earlier score at the venue, all formats; 0 with none."""
-    prior = _prior("batter", "venue")
+    prior = _prior("batter", "venue", order=order)
     return pm.withColumn(
         "venue_avg_runs", F.coalesce(F.avg("runs_scored").over(prior), F.lit(0.0))
     )

@@ -12,15 +12,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wicketline.operators import careers as K
 from wicketline.operators import clean as C
 from wicketline.operators import matches as M
 from wicketline.operators import players as P
+from wicketline.operators import scorecards as S
 from wicketline.operators import teams as T
 from wicketline.operators import venues as V
 from wicketline.operators.catalog import encode_labels, entity_catalog
 from wicketline.sources import storage
 from wicketline.sources.schemas import DELIVERIES
-from wicketline.sources.tables import read_deliveries
+from wicketline.sources.tables import read_deliveries, read_requests, read_source
 
 # Milestone used for the 50-rate in the published feature table.
 MILESTONE = 50
@@ -186,6 +188,34 @@ def per_innings_player_rows_job(spark: SparkSession, src: str) -> DataFrame:
     return P.per_innings_player_rows(clean(spark, src))
 
 
+def per_innings_player_features_job(spark: SparkSession, src: str) -> DataFrame:
+    return K.per_innings_player_features(clean(spark, src))
+
+
+def bowler_career_stats_job(spark: SparkSession, src: str) -> DataFrame:
+    return K.bowler_career_stats(clean(spark, src), read_source(spark, src, "delivery_details"))
+
+
+def batter_phase_strike_rates_job(spark: SparkSession, src: str) -> DataFrame:
+    return K.batter_phase_strike_rates(clean(spark, src))
+
+
+def request_attack_history_job(spark: SparkSession, src: str) -> DataFrame:
+    return K.request_attack_history(read_requests(spark, src), clean(spark, src))
+
+
+def batting_scorecards_job(spark: SparkSession, src: str) -> DataFrame:
+    return S.batting_scorecards(clean(spark, src), read_source(spark, src, "delivery_details"))
+
+
+def batting_partnerships_job(spark: SparkSession, src: str) -> DataFrame:
+    return S.batting_partnerships(clean(spark, src), read_source(spark, src, "delivery_details"))
+
+
+def projection_backtest_job(spark: SparkSession, src: str) -> DataFrame:
+    return S.projection_backtest(clean(spark, src))
+
+
 def player_tables(spark: SparkSession, src: str) -> tuple[str, str]:
     """Write the player feature table and the snapshot; return their paths."""
     root = storage.job_dir(spark, "player_features", src)
