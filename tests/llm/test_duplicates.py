@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 
 from wicketline.llm.exact_copies import drop_exact_copies, exact_copies
+from wicketline.llm.mixing import mix_documents
 from wicketline.llm.near_texts import bands_and_rows, drop_similar, join_similar, ngram_hashes
-from wicketline.llm.near_vectors import link_vectors
+from wicketline.llm.near_vectors import buckets, link_vectors, tables_needed
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, name string"
 
@@ -84,3 +85,34 @@ def test_near_vectors_equal_brute_force(spark):
 def test_empty_tables(spark, operator):
     assert operator(_docs(spark, [])).count() == 0
     assert link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_vectors_of_several_lengths_and_repeated_ids(spark):
+    random = np.random.default_rng(9)
+    one, two, short = (random.normal(size=n).tolist() for n in (24, 24, 8))
+    rows = [(1, one, 0), (1, two, 0), (2, one, 0), (3, two, 0), (4, short, 0), (5, short, 0), (6, short + [0.0] * 16, 0)]
+    found = sorted(tuple(r)[:3] for r in link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect())
+    assert found == [(1, 1, 1), (1, 1, 1), (2, 1, 1), (3, 1, 1), (4, 1, 4), (5, 1, 4), (6, 0, 6)]
+
+
+@pytest.mark.parametrize("length", [16, 64, 384])
+def test_tables_reach_their_recall(length):
+    tables = tables_needed(length, 0.93, 3, 0.995, 7)
+    random = np.random.default_rng(length)
+    first, other = random.normal(size=(2, 3000, length))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    other -= (other * first).sum(axis=1, keepdims=True) * first
+    near = 0.93 * first + (1 - 0.93**2) ** 0.5 * other / np.linalg.norm(other, axis=1, keepdims=True)
+    codes = [buckets(v, np.zeros(3000, np.int64), 3, tables, 99) for v in (first, near)]
+    assert np.mean([len(np.intersect1d(a, b)) > 0 for a, b in zip(*codes)]) > 0.985
+
+
+def test_extra_columns_may_have_any_name(spark):
+    names = ["kept_copies", "copies", "row", "text_sha256", "mix_copy", "rate", "col"]
+    docs = _docs(spark, [(1, "a b c"), (2, "a b c"), (2, "a b c"), (3, "d")])
+    for name in names:
+        docs = docs.selectExpr("*", f"'x' AS {name}")
+    for operator, ids in ((drop_exact_copies, [2, 3]), (drop_similar, [1, 3])):
+        kept = operator(docs)
+        assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == ids
+    assert mix_documents(docs).columns == docs.columns and mix_documents(docs).count() > 0

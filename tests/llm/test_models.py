@@ -52,11 +52,11 @@ def test_languages(spark):
     random = np.random.default_rng(0)
     words = {"aa": ["kato", "kelo", "miko", "tako"], "bb": ["shurn", "brish", "thrun", "grush"]}
     rows = [(i, ". ".join(" ".join(random.choice(words[w], 6)) for _ in range(4)), w, "s", None) for i in range(120) for w in [("aa", "bb")[i % 2]]]
-    rows += [(500, None, None, None, None), (501, "12 !", "aa", None, None), (502, "Kato miko", None, None, None)]
+    rows += [(500, None, None, None, None), (501, "12 !", "aa", None, None), (502, "Kato miko", None, None, None), (503, "½ ②", None, None, None)]
     docs = spark.createDataFrame(rows, DOCS)
     found = {r.doc_id: r for r in identify_languages(docs).collect()}
     assert all(found[i].lang_pred == lang for i, _, lang, _, _ in rows[:120])
-    assert (found[500].lang_pred, found[501].lang_pred, found[502].lang_pred) == ("und", "und", "aa")
+    assert [found[i].lang_pred for i in (500, 501, 502, 503)] == ["und", "und", "aa", "und"]
     assert {r.doc_id for r in keep_identified(docs).collect()} == set(range(120)) | {502}
 
 
@@ -80,15 +80,19 @@ def test_toxicity_finds_the_nearest_examples(spark):
     plain = [f"word{i}" for i in range(200)]
     # "blarg" and "snurf" are made-up insults.
     rows = [(i, " ".join([*random.choice(plain, 20), *(["blarg", "snurf"] if i % 5 == 0 else [])]), None, None, None) for i in range(400)]
-    docs = spark.createDataFrame(rows + [(900, None, None, None, None)], DOCS)
+    docs = spark.createDataFrame(rows + [(900, None, None, None, None), (901, "unseen", None, None, None)], DOCS)
     labels = spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(400)] + [(1, 1, None), (None, 1, 1)], "doc_id long, quality int, toxic int")
     found = {r.doc_id: r for r in score_toxicity(docs, labels).collect()}
-    assert all(found[i].predicted == int(i % 5 == 0) for i in range(400)) and found[900].score < 0.1
+    assert all(found[i].predicted == int(i % 5 == 0) and found[i].evidence for i in range(400))
+    assert all(0.1 < found[i].score < 0.3 and not found[i].evidence for i in (900, 901))  # the rate of toxic examples
     index = ExampleIndex([r[0] for r in rows], [r[1] for r in rows], [int(i % 5 == 0) for i in range(400)])
-    vectors = [dict(zip(*index.vector(text_terms(r[1])))) for r in rows]
-    terms, weights = index.vector(text_terms(rows[0][1]))
-    cosines = sorted((sum(w * v.get(t, 0) for t, w in zip(terms, weights)) for v in vectors if v), reverse=True)
-    assert np.allclose(index.nearest(terms, weights, 15)[1], cosines[:15])
+    vectors = {r[0]: dict(zip(*index.vector(text_terms(r[1])))) for r in rows}
+    for text in [r[1] for r in rows[:40]] + ["word1", "word2 blarg word3"]:
+        terms, weights = index.vector(text_terms(text))
+        cosines = {i: sum(w * v.get(t, 0) for t, w in zip(terms, weights)) for i, v in vectors.items()}
+        places, nearest = index.nearest(terms, weights, 15)
+        assert np.allclose(nearest, sorted((c for c in cosines.values() if c), reverse=True)[:15], atol=1e-5)
+        assert np.allclose(nearest, [cosines[i] for i in index.doc_ids[places].tolist()], atol=1e-5)
     assert score_toxicity(docs, labels.limit(0)).filter("score > 0").count() == 0
 
 

@@ -78,3 +78,11 @@ def test_token_files(spark, docs, tmp_path):
         assert np.frombuffer(row.ids, "<u4").tolist() == expected
         assert (row.start, row.n_tokens, row.ids_crc32) == (start, len(expected), zlib.crc32(row.ids))
         start += len(expected)
+
+
+@pytest.mark.parametrize("space", [" ", "\t", "\n"])
+def test_long_white_space(space):
+    library, coder = _library("byte_bpe_50k.json"), encoder(vocabulary_path(None, "byte_bpe_50k.json"))
+    text = "a b" + space * 400_000 + "c d"
+    expected = library.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(coder.encode(text), "<u4").tolist() == expected and coder.count(text) == len(expected)

@@ -34,7 +34,9 @@ TOGETHER = 1_000_000
 LEAST_EVIDENCE = -20.0
 FOLDS, HELD_OUT = 5, 0
 UNKNOWN = "und"
-WORD_OR_END = re.compile(r"[^\W\d_]+|[.!?\n]")
+#: Signs such as a half or a circled two count as word characters, but they are no letters.
+NUMBER_SIGNS = "".join(c for c in map(chr, range(0x110000)) if c.isalnum() and not c.isalpha())
+WORD_OR_END = re.compile(rf"[^\W_{NUMBER_SIGNS}]+|[.!?\n]")
 ENDS = (".", "!", "?", "\n")
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], np.uint64)
 

@@ -95,16 +95,18 @@ def mix_sizes(docs: DataFrame, **options) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with each row repeated as often as the mix takes it."""
-    targets = written(source_targets(_sized(docs), **options), "source-targets").select(
-        F.struct("source").alias("mix_of"), _rate().alias("mix_rate")
-    )
-    size = word_count(docs["text"])
-    times = copies(targets["mix_rate"], docs["doc_id"], size)
+    """``docs`` with each row repeated as often as the mix takes it.
+
+    Null texts and texts without a word count as size 0 and are taken at the rate of
+    their source.  Repeated rows are taken alike.
+    """
+    targets = written(source_targets(_sized(docs), **options), "source-targets").select("source", _rate().alias("rate"))
+    rows = docs.select(F.struct("*").alias("row"))  # so that no name of ``docs`` can clash
+    times = copies(F.col("rate"), F.col("row.doc_id"), word_count(F.col("row.text")))
     return (
-        docs.join(targets, docs["source"].eqNullSafe(targets["mix_of.source"]))
-        .withColumn("mix_copy", F.explode(F.array_repeat(F.lit(0), times.cast("int"))))
-        .select(*(docs[c] for c in docs.columns))
+        rows.join(targets, F.col("row.source").eqNullSafe(F.col("source")))
+        .select("row", F.explode(F.array_repeat(F.lit(0), times.cast("int"))))
+        .select("row.*")
     )
 
 

@@ -9,7 +9,9 @@ Vectors of equal label that share a bucket are compared by exact cosine.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import product
 
 import numpy as np
@@ -22,9 +24,11 @@ from wicketline.llm.linking import count_links
 from wicketline.llm.tables import read_table, written
 
 SIMILARITY = 0.93
-#: More hashes in a table make buckets smaller, more tables find more of the pairs.
+#: More hashes in a table make buckets smaller, and need more tables to find as many pairs.
 HASHES = 3
-TABLES = 5
+#: Share of the pairs at the least similarity that has to be found; closer pairs are found more often.
+RECALL = 0.995
+TRIALS = 4000
 SEED = 7
 USABLE = """
     vec_id is not null and label is not null and size(embedding) > 0
@@ -64,6 +68,9 @@ def buckets(vectors: np.ndarray, labels: np.ndarray, hashes: int, tables: int, s
             nearest.append((2 * axes + below).astype(np.uint64))
         for choice in product((0, 1), repeat=hashes):
             code = labels.astype(np.uint64) * np.uint64(tables) + np.uint64(table)
+            # Spread first, as axes only change the last bits: labels and lengths must not meet.
+            code = (code ^ (np.uint64(vectors.shape[1]) << np.uint64(40))) * np.uint64(0xC2B2AE3D27D4EB4F)
+            code ^= code >> np.uint64(32)
             for axes, place in zip(nearest, choice):
                 code = (code ^ axes[:, place]) * np.uint64(0x9E3779B97F4A7C15)
                 code ^= code >> np.uint64(29)
@@ -71,11 +78,29 @@ def buckets(vectors: np.ndarray, labels: np.ndarray, hashes: int, tables: int, s
     return np.stack(found, axis=1)
 
 
+@lru_cache(maxsize=64)
+def tables_needed(length: int, similarity: float, hashes: int, recall: float, seed: int) -> int:
+    """How many tables find ``recall`` of the pairs of vectors at ``similarity``.
+
+    One table is tried on random pairs with exactly that cosine.  Tables are
+    independent, so what one misses tells how many are needed.
+    """
+    random = np.random.default_rng(seed)
+    first, other = random.normal(size=(2, TRIALS, length))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    other -= (other * first).sum(axis=1, keepdims=True) * first
+    size = np.linalg.norm(other, axis=1, keepdims=True)
+    near = similarity * first + np.sqrt(1 - similarity**2) * other / np.where(size > 1e-9, size, 1)
+    codes = [buckets(v, np.zeros(TRIALS, np.int64), hashes, 1, seed) for v in (first, near)]
+    missed = 1 - (codes[0][:, :, None] == codes[1][:, None, :]).any(axis=(1, 2)).mean()
+    return max(1, math.ceil(math.log(1 - recall) / math.log(max(missed, 1e-6)))) if missed < 1 else 1
+
+
 def link_vectors(
     vectors: DataFrame,
     similarity: float = SIMILARITY,
     hashes: int = HASHES,
-    tables: int = TABLES,
+    recall: float = RECALL,
     seed: int = SEED,
 ) -> DataFrame:
     """vec_id, n_links, component_id, kept: one row for each vector.
@@ -89,7 +114,8 @@ def link_vectors(
     vectors = vectors.select("vec_id", "label", "embedding")
     usable = F.coalesce(F.expr(USABLE), F.lit(False))
     keyed = written(vectors.filter(usable).withColumn("key", F.sha2(F.to_json(F.struct("label", "embedding")), 256)), "vectors")
-    distinct = written(keyed.groupBy("key").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
+    distinct = keyed.groupBy("key").agg(F.min("vec_id").alias("least"), F.count("*").alias("copies"))
+    distinct = written(distinct.withColumn("id", F.monotonically_increasing_id()), "distinct-vectors")
 
     def hash_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,6 +126,7 @@ def link_vectors(
                 matrix = part.column("embedding").flatten().to_numpy().reshape(-1, length).astype(np.float64)
                 matrix /= np.abs(matrix).max(axis=1, keepdims=True)
                 matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+                tables = tables_needed(int(length), similarity, hashes, recall, seed)
                 codes = buckets(matrix, part.column("label").to_numpy(), hashes, tables, seed + int(length))
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -112,10 +139,14 @@ def link_vectors(
                 )
 
     def linked(payloads: np.ndarray) -> np.ndarray:
-        matrix = np.frombuffer(b"".join(payloads)).reshape(len(payloads), -1)
-        return matrix @ matrix.T >= similarity
-
-    first = keyed.join(distinct, "key").filter("vec_id = id").dropDuplicates(["key"])
+        sizes, found = np.array(list(map(len, payloads))), np.zeros((len(payloads), len(payloads)), bool)
+        for size in np.unique(sizes):
+            rows = np.flatnonzero(sizes == size)
+            matrix = np.frombuffer(b"".join(payloads[rows])).reshape(len(rows), -1)
+            found[np.ix_(rows, rows)] = matrix @ matrix.T >= similarity
+        return found
+
+    first = keyed.join(distinct, "key").filter("vec_id = least").dropDuplicates(["key"])
     items = written(
         first.select("id", "copies", "label", "embedding").mapInArrow(
             hash_vectors, "id long, copies long, buckets array<long>, payload binary"
@@ -127,11 +158,14 @@ def link_vectors(
     groups = written(
         distinct.join(found, distinct["id"] == found["linked_id"], "left").select(
             "key",
+            "least",
             (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-            F.coalesce("component", "id").alias("component_id"),
+            F.coalesce("component", "id").alias("component"),
         ),
         "vector-groups",
     )
+    smallest = groups.groupBy("component").agg(F.min("least").alias("component_id"))
+    groups = written(groups.join(smallest, "component"), "named-vector-groups")
     placed = keyed.join(groups, "key").select("vec_id", "n_links", "component_id")
     alone = vectors.filter(~usable)
     return placed.union(alone.select("vec_id", F.lit(0).cast("long"), "vec_id")).withColumn(

@@ -40,15 +40,9 @@ def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
     ``copies`` in ``kept`` says how many rows share both values.  Of such
     repeated rows one stays; all others pass without another shuffle.
     """
-    key = kept.select(
-        F.col("doc_id").alias("kept_doc_id"),
-        F.col("text_sha256").alias("kept_sha256"),
-        F.col("copies").alias("kept_copies"),
-    )
-    digest = F.sha2(F.coalesce(docs["text"], F.lit("")), 256)
-    joined = docs.join(
-        key, docs["doc_id"].eqNullSafe(key["kept_doc_id"]) & (digest == key["kept_sha256"])
-    )
-    once = joined.filter("kept_copies = 1").select(*(docs[c] for c in docs.columns))
-    repeated = joined.filter("kept_copies > 1").dropDuplicates(["kept_doc_id", "kept_sha256"])
-    return once.unionByName(repeated.select(*(docs[c] for c in docs.columns)))
+    key = kept.select("doc_id", "text_sha256", "copies")
+    rows = docs.select(F.struct("*").alias("row"))  # so that no name of ``docs`` can clash
+    digest = F.sha2(F.coalesce("row.text", F.lit("")), 256)
+    joined = rows.join(key, F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (digest == F.col("text_sha256")))
+    once = joined.filter("copies = 1").select("row.*")
+    return once.unionByName(joined.filter("copies > 1").dropDuplicates(["doc_id", "text_sha256"]).select("row.*"))

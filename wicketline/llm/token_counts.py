@@ -25,6 +25,7 @@ import pyarrow.compute
 import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Tokenizer
 
 from wicketline.llm.bpe import byte_characters, vocabulary_path
 from wicketline.llm.tables import read_table
@@ -59,9 +60,14 @@ class StretchEncoder:
         sizes = {i: len(s) for s, i in ranks.items()} | {i: len(s) for s, i in special.items()}
         self.sizes = np.array([sizes.get(i, 0) for i in range(max(sizes) + 1)], np.int64)
         self.known: dict[str, bytes] = {}
+        self.path = path
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.asarray(self.encoding.encode_to_numpy(text, allowed_special="all"), "<u4")
+        try:
+            return np.asarray(self.encoding.encode_to_numpy(text, allowed_special="all"), "<u4")
+        except ValueError:  # hundreds of thousands of white spaces in a row are too many for its pattern
+            ids = Tokenizer.from_file(self.path).encode(text, add_special_tokens=False).ids
+            return np.array(ids, "<u4")
 
     def _stretches(self, text: str) -> list[str]:
         """``text`` cut at every stable boundary, without the space that each later stretch starts with."""
