@@ -27,6 +27,8 @@ LEAST_TIMES = 10
 #: A phrase is dropped if a longer one makes up at least this percentage of its occurrences.
 COVERED = 50
 MOST_PHRASES = 2000
+#: Parts in which the candidates of a language are ranked before the best of all parts meet in one task.
+RANKING_PARTS = 256
 #: Suffixes that a group is meant to have.
 GROUP_SUFFIXES = 2_000_000
 BLOCK_WORDS = 1 << 18
@@ -297,8 +299,13 @@ def rank_phrases(
     kept = scored.join(inner, ["lang", "phrase"], "left").filter(
         F.col("longer").isNull() | (F.col("longer") * 100 < F.col("a") * covered)
     )
-    best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = kept.withColumn("rank", F.row_number().over(best).cast("long")).filter(F.col("rank") <= most_phrases)
+    order = [F.desc("cut.score"), F.desc("a"), F.asc("phrase")]
+    # A language's candidates grow with the corpus.  Only the best of each part reach the task that ranks them all.
+    part = F.pmod(F.xxhash64("phrase"), F.lit(RANKING_PARTS))
+    within = F.row_number().over(Window.partitionBy("lang", part).orderBy(*order))
+    leading = kept.withColumn("place", within).filter(F.col("place") <= most_phrases)
+    overall = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
+    ranked = leading.withColumn("rank", overall.cast("long")).filter(F.col("rank") <= most_phrases)
     return ranked.join(sizes, "lang").select(
         "lang", "rank", "phrase", "a", F.col("cut.l").alias("l"), F.col("cut.r").alias("r"), "n", F.col("cut.score").alias("score")
     )
