@@ -6,10 +6,12 @@ import os
 from functools import lru_cache
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from wicketline.functions.similarity import best_choice, name_score
+from wicketline.functions.similarity import ChoiceIndex, best_choice, name_score
 from wicketline.operators.resolve import resolve_names, resolve_rosters
 from wicketline.plans.features import name_catalog as catalog
 from wicketline.plans.resolution import name_resolution_job, roster_resolution_job
@@ -61,6 +63,24 @@ def test_quick_bound_never_changes_the_winner():
         assert got[0] == exp[2] and got[1] == pytest.approx(exp[0])
 
 
+def test_few_choices_are_compared_letter_by_letter(spark):
+    src = data_dir("sf0.01")
+    rows = catalog(spark, src).where("kind = 'batter'").orderBy("rank").collect()
+    typed = spark.read.parquet(f"{src}/typed_names.parquet").where("kind = 'batter'").collect()
+    index, names = ChoiceIndex([r["name"] for r in rows]), [r["text"].lower().strip() for r in typed]
+    for name in names:
+        index.best(name)
+    assert index.scored < 0.1 * len(names) * len(rows)
+
+
+@given(st.text("abcé ŝ𝔞 ", max_size=12), st.lists(st.text("aBcÉ Ŝ𝔞İ", max_size=9), max_size=12))
+def test_bounds_hold_for_any_text(name, choices):
+    scores = [name_score(name, c) for c in choices]
+    assert all(ChoiceIndex(choices).bounds(name) >= scores)
+    best = max(scores, default=-1.0)
+    assert best_choice(name, choices) == (choices[scores.index(best)] if choices else None, best)
+
+
 def test_name_resolution_equals_full_scan(spark):
     src = data_dir("sf0.01")
     cat = catalog(spark, src).collect()

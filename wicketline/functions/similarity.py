@@ -7,10 +7,10 @@ first sequence (the ratio is not symmetric), and ``bonus`` sums, over the
 white-space tokens of ``n`` longer than 2 characters that occur in ``c``,
 the token length plus 5 more when ``c`` ends with the token.
 
-The scan over a chunk of choices is an Arrow-batched pandas UDF: per name
-it keeps the first best choice in catalog order and skips a choice when
-difflib's cheap upper bound (``quick_ratio``) cannot beat the best so far,
-which never changes the result.
+No choice has to be compared letter by letter to be ruled out.  An index counts the
+letters of every choice; the letters two texts share, in any order, bound their
+ratio from above.  Choices are scored from the highest bound down until the bound
+falls below the best score found, so the result is that of a full scan.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from __future__ import annotations
 import difflib
 import sys
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
@@ -27,10 +28,13 @@ from pyspark.sql import types as T
 # workers by value: executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BEST = T.StructType([
+BEST = T.ArrayType(T.StructType([
+    T.StructField("n", T.StringType()),
     T.StructField("choice", T.StringType()),
     T.StructField("score", T.DoubleType()),
-])
+]))
+# Letters are counted by code point modulo this; letters that share a count only loosen the bound.
+LETTERS = 128
 
 
 def token_bonus(name: str, choice: str) -> float:
@@ -45,26 +49,63 @@ def name_score(name: str, choice: str) -> float:
     return 10.0 * difflib.SequenceMatcher(None, name, c).ratio() + token_bonus(name, c)
 
 
+def letter_counts(text: str) -> np.ndarray:
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    return np.bincount(codes % LETTERS, minlength=LETTERS)
+
+
+class ChoiceIndex:
+    """Letter counts of a list of choices; nulls among them are skipped.
+
+    ``scored`` counts the choices that were compared letter by letter so far.
+    """
+
+    def __init__(self, choices):
+        self.choices = [c for c in choices if c is not None]
+        self.lowered = [c.lower() for c in self.choices]
+        self.lengths = np.array([len(c) for c in self.lowered], np.int64)
+        counts = [letter_counts(c) for c in self.lowered]
+        self.counts = np.array(counts, np.int32).reshape(-1, LETTERS).T.copy()
+        self.scored = 0
+
+    def bounds(self, name: str) -> np.ndarray:
+        """For each choice, a score that ``name_score`` does not exceed."""
+        own = letter_counts(name)
+        used = np.flatnonzero(own)
+        shared = np.minimum(self.counts[used], own[used, None]).sum(axis=0)
+        total = self.lengths + len(name)
+        ratio = np.where(total > 0, 2.0 * shared / np.maximum(total, 1), 1.0)
+        bonus = np.zeros(len(total))
+        for token in name.split():
+            if len(token) > 2:
+                for i in [i for i, c in enumerate(self.lowered) if token in c]:
+                    bonus[i] += len(token) + 5 * self.lowered[i].endswith(token)
+        return 10.0 * ratio + bonus
+
+    def best(self, name: str) -> tuple[str | None, float]:
+        """First choice with the highest score, in the given order."""
+        bounds = self.bounds(name)
+        place, best = None, -1.0
+        for i in np.argsort(-bounds, kind="stable").tolist():
+            if bounds[i] < best:
+                break
+            self.scored += 1
+            score = name_score(name, self.choices[i])
+            if score > best or (score == best and i < place):
+                place, best = i, score
+        return (None if place is None else self.choices[place]), best
+
+
 def best_choice(name: str, choices) -> tuple[str | None, float]:
     """First choice with the highest score, in the given order."""
-    best, best_score = None, -1.0
-    for choice in choices:
-        if choice is None:
-            continue
-        c = choice.lower()
-        bonus = token_bonus(name, c)
-        matcher = difflib.SequenceMatcher(None, name, c)
-        if 10.0 * matcher.quick_ratio() + bonus <= best_score:
-            continue
-        score = 10.0 * matcher.ratio() + bonus
-        if score > best_score:
-            best, best_score = choice, score
-    return best, best_score
+    return ChoiceIndex(choices).best(name)
 
 
 @F.pandas_udf(BEST)
-def best_in_chunk(names: pd.Series, chunks: pd.Series) -> pd.DataFrame:
-    """Per row: the best choice of one catalog chunk for one typed name."""
-    out = [best_choice(n if n is not None else "", list(ch) if ch is not None else [])
-           for n, ch in zip(names, chunks)]
-    return pd.DataFrame({"choice": [o[0] for o in out], "score": [o[1] for o in out]})
+def best_in_chunk(blocks: pd.Series, chunks: pd.Series) -> pd.Series:
+    """Per row: for each typed name of a block, the best choice of one catalog chunk."""
+    def resolve(names, choices) -> list[dict]:
+        index = ChoiceIndex(choices)
+        return [dict(zip(("n", "choice", "score"), (n, *index.best(n)))) for n in names]
+
+    return pd.Series([resolve(n, c) for n, c in zip(blocks, chunks)], dtype=object)

@@ -5,16 +5,17 @@ typed name, but no (name, choice) pair is ever materialised as a row:
 
 1. the catalog of a kind is cut, in catalog order, into chunks held as
    arrays (``chunk_size`` names each);
-2. each distinct typed name meets each chunk of its kind once and an
-   Arrow-batched UDF returns the chunk's first best choice;
+2. the distinct typed names are gathered in blocks of about ``BLOCK_NAMES``, and each
+   block meets each chunk of its kind once.  An Arrow-batched UDF indexes the chunk
+   and returns its first best choice for every name of the block;
 3. a grouped ``max_by`` per name keeps the best score, ties going to the
    earlier chunk, so the winner is the first best choice overall.
 
 The chunk table is as large as the catalog itself.  It is broadcast when a
-size check says it fits (``broadcast_bytes``); otherwise names meet chunks in
+size check says it fits (``broadcast_bytes``); otherwise blocks meet chunks in
 a join on the chunk and a salt, so no task holds all names or all choices of
-a kind.  Scoring costs far more than its bytes suggest, so the names are dealt
-to a fixed number of partitions, which adaptive execution does not merge.
+a kind.  Scoring costs far more than its bytes suggest, so there are at least as
+many blocks as partitions, which adaptive execution does not merge.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ from wicketline.functions.similarity import best_in_chunk
 DEFAULT_THRESHOLD = 3.0
 CHUNK_SIZE = 2000
 BROADCAST_BYTES = 256 * 1024 * 1024
-NAMES_PER_SALT = 200_000
+BLOCK_NAMES = 1000
+BLOCKS_PER_SALT = 200
 
 
 def normalise(text) -> F.Column:
@@ -52,20 +54,23 @@ def best_matches(names: DataFrame, choices: DataFrame, chunk_size: int = CHUNK_S
     """
     spark = names.sparkSession
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    distinct = names.select("kind", "n").distinct().repartition(parts, "kind", "n")
+    distinct = names.where(F.col("n").isNotNull()).select("kind", "n").distinct()
+    total = max(distinct.count() // BLOCK_NAMES + 1, parts)
+    block = F.pmod(F.xxhash64("n"), F.lit(total)).alias("block")
+    blocks = distinct.groupBy("kind", block).agg(F.collect_list("n").alias("block_names")).repartition(parts, "kind", "block")
     chunks = catalog_chunks(choices, chunk_size)
     size = choices.agg(F.coalesce(F.sum(F.length("name") + 16), F.lit(0)).alias("b")).collect()[0]["b"]
     if size <= broadcast_bytes:
-        pairs = distinct.join(F.broadcast(chunks), "kind")
+        pairs = blocks.join(F.broadcast(chunks), "kind")
     else:
-        salts = distinct.count() // NAMES_PER_SALT + 1
-        salted = distinct.withColumn("_salt", F.pmod(F.xxhash64("n"), F.lit(salts)))
+        salts = total // BLOCKS_PER_SALT + 1
+        salted = blocks.withColumn("_salt", F.pmod("block", F.lit(salts)))
         counts = choices.groupBy("kind").agg(((F.max("rank") - 1) / chunk_size).cast("int").alias("_last"))
-        met = salted.join(F.broadcast(counts), "kind").select(
-            "kind", "n", "_salt", F.explode(F.sequence(F.lit(0), F.col("_last"))).alias("chunk"))
+        met = salted.join(F.broadcast(counts), "kind").withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("_last"))))
         spread = chunks.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        pairs = met.join(spread, ["kind", "chunk", "_salt"]).drop("_salt")
-    scored = pairs.select("kind", "n", "chunk", best_in_chunk(F.col("n"), F.col("names")).alias("b"))
+        pairs = met.join(spread, ["kind", "chunk", "_salt"])
+    scored = pairs.select("kind", "chunk", F.explode(best_in_chunk("block_names", "names")).alias("b")).select(
+        "kind", "chunk", "b.n", "b")
     best = scored.groupBy("kind", "n").agg(
         F.max_by(F.col("b"), F.struct(F.col("b.score"), -F.col("chunk"))).alias("b"))
     return best.select("kind", "n", F.col("b.choice").alias("choice"), F.col("b.score").alias("score"))
