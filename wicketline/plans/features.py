@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wicketline.operators import careers as K
 from wicketline.operators import clean as C
+from wicketline.operators import grounds as G
 from wicketline.operators import matches as M
 from wicketline.operators import players as P
 from wicketline.operators import scorecards as S
@@ -284,6 +285,11 @@ def venue_report_job(spark: SparkSession, src: str) -> DataFrame:
     return V.venue_report(t.headers, t.par, t.phase_profile, t.toss, t.chase)
 
 
+def pool_ground_spellings_job(spark: SparkSession, src: str) -> DataFrame:
+    t = MatchTables(spark, src)
+    return G.pool_ground_spellings(t.headers, t.figures)
+
+
 def team_win_rates_job(spark: SparkSession, src: str) -> DataFrame:
     return MatchTables(spark, src).team_rates
 
