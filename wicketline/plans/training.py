@@ -44,6 +44,9 @@ QUICK_OUT_FEATURES = [
     "recent_form_5", "form_momentum", "consistency", "batting_position", "career_strike_rate",
     "career_runs_avg", "opp_attack_hist_dismiss", "opp_attack_hist_sr", "is_t20", "is_odi",
 ]
+# Older model generation: the same codes, fewer figures.
+LEGACY_RUNS_FEATURES = RUNS_FEATURES[:4] + R.LEGACY_RUNS_FEATURES[4:]
+LEGACY_QUICK_OUT_FEATURES = QUICK_OUT_FEATURES[:4] + R.LEGACY_QUICK_OUT_FEATURES[4:]
 FEATURE_LISTS = {"winner": M.WINNER_FEATURES, "runs": RUNS_FEATURES, "quick_out": QUICK_OUT_FEATURES}
 PLAYER_KEY = ["match_id", "batter", "batting_team"]
 KEYS = {"winner": ["match_id"], "runs": PLAYER_KEY, "quick_out": PLAYER_KEY}
@@ -137,9 +140,9 @@ def load_model(spark: SparkSession, src: str, name: str, tag: str = "",
     return None if path is None else _read_model(spark, name, path)
 
 
-def saved_codes(spark: SparkSession, src: str, name: str = "winner") -> DataFrame:
+def saved_codes(spark: SparkSession, src: str, name: str = "winner", tag: str = "") -> DataFrame:
     """The vocabularies that a saved model was trained with."""
-    return spark.read.schema(CODES).parquet(f"{_latest_model(spark, model_dir(spark, src, name))}/vocabularies")
+    return spark.read.schema(CODES).parquet(f"{_latest_model(spark, model_dir(spark, src, name, tag))}/vocabularies")
 
 
 def _fitted(spark: SparkSession, src: str, name: str, tag: str, cfg: StackConfig, data: Datasets,
@@ -250,12 +253,12 @@ def point_in_time_winner_evaluation_job(spark: SparkSession, src: str) -> DataFr
 
 
 def train_runs(spark: SparkSession, src: str, cfg: StackConfig = DEFAULT_CONFIG,
-               data: Datasets | None = None, tag: str = ""):
+               data: Datasets | None = None, tag: str = "", features: list[str] = RUNS_FEATURES):
     data = data or Datasets(spark, src)
     key = ["match_id", "batter"]
     train, test = _split_parts(data.players(), split_table(data), "runs", key, spark, src, tag)
     model = _fitted(spark, src, "runs", tag, cfg, data, test, lambda: fit_stack(
-        train, RUNS_FEATURES, "runs_scored", PLAYER_KEY, "regressor", cfg))
+        train, features, "runs_scored", PLAYER_KEY, "regressor", cfg))
     return model, train, test
 
 
@@ -274,14 +277,14 @@ def train_player_runs_job(spark: SparkSession, src: str, data: Datasets | None =
 
 
 def train_quick(spark: SparkSession, src: str, cfg: StackConfig = DEFAULT_CONFIG,
-                data: Datasets | None = None, tag: str = ""):
+                data: Datasets | None = None, tag: str = "", features: list[str] = QUICK_OUT_FEATURES):
     data = data or Datasets(spark, src)
     players = data.players()
     train, test = _split_parts(players, split_table(data), "quick_out", ["match_id", "batter"],
                                spark, src, tag)
     # Weighted on the whole player table, before the split.
     model = _fitted(spark, src, "quick_out", tag, cfg, data, test, lambda: fit_weighted_boost(
-        train, QUICK_OUT_FEATURES, "quick_out", PLAYER_KEY, class_weights(players).first()["weight"], cfg))
+        train, features, "quick_out", PLAYER_KEY, class_weights(players).first()["weight"], cfg))
     return model, train, test
 
 
@@ -343,6 +346,16 @@ def winner_scores(model: StackedModel, look: RequestLookups) -> DataFrame:
         "prob_t2", 100.0 - F.col("prob_t1"))
 
 
+def batter_scores(look: RequestLookups, codes: DataFrame, runs: StackedModel, quick_out: WeightedBoost) -> DataFrame:
+    """request_id, batter, expected_runs, quick_out for every known batter of the first side."""
+    bf = with_codes(look.batter_features, codes, "batter", "team1", "team2", "venue")
+    expected = runs.transform(bf).select(
+        "request_id", "batter", F.greatest(F.col("prediction"), F.lit(0.0)).alias("expected_runs"))
+    flags = quick_out.transform(bf).select(
+        "request_id", "batter", F.col("prediction").cast("int").alias("quick_out"))
+    return expected.join(flags, ["request_id", "batter"])
+
+
 def score_requests(spark: SparkSession, src: str, requests: DataFrame | None = None,
                    tables: ScoringTables | None = None,
                    models: dict | None = None) -> tuple[DataFrame, DataFrame]:
@@ -358,12 +371,7 @@ def score_requests(spark: SparkSession, src: str, requests: DataFrame | None = N
         look.quality.select("request_id", "reason"), "request_id")
     winners = base.join(winner_scores(models["winner"], look), "request_id", "left").select(
         "request_id", "prob_t1", "prob_t2", "par", "reason")
-    bf = with_codes(look.batter_features, tables.codes, "batter", "team1", "team2", "venue")
-    runs = models["runs"].transform(bf).select(
-        "request_id", "batter", F.greatest(F.col("prediction"), F.lit(0.0)).alias("expected_runs"))
-    qo = models["quick_out"].transform(bf).select(
-        "request_id", "batter", F.col("prediction").cast("int").alias("quick_out"))
-    return winners, runs.join(qo, ["request_id", "batter"])
+    return winners, batter_scores(look, tables.codes, models["runs"], models["quick_out"])
 
 
 def top_batters(scores: DataFrame, k: int = 7) -> DataFrame:
@@ -385,6 +393,16 @@ def top_batters_job(spark: SparkSession, src: str) -> DataFrame:
     return top_batters(score_requests(spark, src)[1])
 
 
+def score_legacy_batters_job(spark: SparkSession, src: str) -> DataFrame:
+    """Score batters with models of the older 14- and 12-feature layouts, trained on first use."""
+    data = Datasets(spark, src)
+    runs = train_runs(spark, src, data=data, tag="legacy", features=LEGACY_RUNS_FEATURES)[0]
+    quick_out = train_quick(spark, src, data=data, tag="legacy", features=LEGACY_QUICK_OUT_FEATURES)[0]
+    codes = saved_codes(spark, src, "runs", "legacy")
+    tables = replace(ScoringTables.from_source(spark, src), codes=codes)
+    return batter_scores(RequestLookups(read_requests(spark, src), tables), codes, runs, quick_out)
+
+
 def score_legacy_multiclass_job(spark: SparkSession, src: str) -> DataFrame:
     """Team probabilities read from a model whose classes are team codes.
 
