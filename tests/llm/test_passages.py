@@ -58,6 +58,14 @@ def test_contamination_equals_brute_force(spark, options):
     assert sorted(map(repr, (tuple(r) for r in rows))) == sorted(map(repr, expected))
 
 
+def test_block_with_many_different_words(spark):
+    words = [f"w{n}" for n in range(100_000)]
+    docs = spark.createDataFrame([(1, " ".join(words), "x", 1)], DOCS)
+    item = " ".join(words[90_000:90_012])
+    found = contamination(docs, spark.createDataFrame([(7, item, "x")], ITEMS)).first()
+    assert (found.n_words, found.n_hit, found.n_items) == (100_000, 12, 1)
+
+
 def test_portions_of_items_find_the_same(spark):
     texts, items = _texts()
     index = build_index(spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], DOCS))

@@ -119,7 +119,8 @@ class Passages:
         if not len(places) or not len(self.start):
             return nothing
         known = pa.compute.index_in(self.terms, value_set=pa.array(terms.split(b" "), pa.binary()))
-        known = known.fill_null(-1).to_numpy()[self.words]
+        # Term numbers are multiplied by the block's size below, which passes 32 bits.
+        known = known.fill_null(-1).to_numpy().astype(np.int64)[self.words]
         offsets = np.arange(self.window)
         inside = offsets < self.length[:, None]
         word = known[np.where(inside, self.start[:, None] + offsets, 0)]
