@@ -7,8 +7,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from wicketline.llm.collocations import mine_collocations
+from wicketline.llm.collocations import _token_blocks, mine_collocations
+from wicketline.llm.phrase_index import build_index
+from wicketline.llm.tables import BLOCKS_PER_FILE
 
 DOCS = "doc_id long, text string, lang string, phrase string, times long, n long"
 
@@ -64,5 +67,14 @@ def test_collocations_equal_brute_force(spark, options):
     assert found == _expected(rows, **{names[k]: v for k, v in options.items() if k in names})
 
 
+@pytest.mark.parametrize("build", [lambda docs: _token_blocks(docs, 3, 50), lambda docs: build_index(docs, 70)])
+def test_no_file_holds_many_blocks(spark, build):
+    """A task reads a file's blocks at once, so their number bounds its memory."""
+    text = " ".join(str(n) for n in range(80))
+    blocks = build(spark.createDataFrame([(i, text, "aa", "x", 1, 1) for i in range(40)], DOCS).coalesce(1))
+    files = [r["count"] for r in blocks.groupBy(F.input_file_name()).count().collect()]
+    assert sum(files) > BLOCKS_PER_FILE and max(files) <= BLOCKS_PER_FILE
+
+
 def test_empty_table(spark):
     assert mine_collocations(spark.createDataFrame([], DOCS)).count() == 0

@@ -20,7 +20,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wicketline.llm.tables import read_table, written
+from wicketline.llm.tables import BLOCKS_PER_FILE, read_table, written
 
 LONGEST = 3
 LEAST_TIMES = 10
@@ -86,7 +86,7 @@ def _token_blocks(docs: DataFrame, longest: int, block_words: int) -> DataFrame:
 
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
     schema = "lang string, words array<binary>, ids array<int>, suffixes int, size long"
-    return written(texts.mapInArrow(cut, schema), "token-blocks")
+    return written(texts.mapInArrow(cut, schema), "token-blocks", BLOCKS_PER_FILE)
 
 
 class Suffixes:

@@ -20,7 +20,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wicketline.llm.tables import read_table, written
+from wicketline.llm.tables import BLOCKS_PER_FILE, read_table, written
 
 WINDOW = 10
 #: Words of a block; a document with more is cut into parts that share ``OVERLAP`` words.
@@ -91,7 +91,7 @@ def build_index(docs: DataFrame, block_words: int = BLOCK_WORDS, overlap: int =
     numbered = docs.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", F.col("text").cast("binary").alias("text")
     )
-    return written(numbered.mapInArrow(index, INDEX), "phrase-index")
+    return written(numbered.mapInArrow(index, INDEX), "phrase-index", BLOCKS_PER_FILE)
 
 
 class Passages:

@@ -26,11 +26,19 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared folder once and read it back."""
+#: Rows of a file where each row is a whole block of text.
+BLOCKS_PER_FILE = 16
+
+
+def written(df: DataFrame, name: str, rows_per_file: int = 0) -> DataFrame:
+    """Write ``df`` to the shared folder once and read it back.
+
+    A task reads thousands of rows of a file at once, whatever their size.  Tables
+    whose rows take megabytes therefore limit ``rows_per_file``; 0 sets no limit.
+    """
     spark = df.sparkSession
     path = f"{storage_root(spark)}/corpus/{name}/{new_version()}"
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
