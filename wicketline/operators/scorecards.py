@@ -14,8 +14,12 @@ from wicketline.sources.schemas import DELIVERY_KEY
 
 
 def distinct_details(details: DataFrame) -> DataFrame:
-    """Details that were sent twice count once."""
-    return details.dropDuplicates(DELIVERY_KEY)
+    """Details that were sent twice count once.
+
+    They grow with the deliveries, and their files are a small part of their size in
+    memory.  The hint keeps joins from broadcasting them because the files look small.
+    """
+    return details.dropDuplicates(DELIVERY_KEY).hint("merge")
 
 
 def batting_scorecards(clean: DataFrame, details: DataFrame) -> DataFrame:
