@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from wicketline.operators.careers import bowler_career_stats
-from wicketline.operators.scorecards import batting_partnerships
+from wicketline.operators.scorecards import batting_partnerships, batting_scorecards
 
 
 @pytest.fixture
@@ -20,7 +20,7 @@ def tables(spark):
     return balls, details
 
 
-@pytest.mark.parametrize("query", [batting_partnerships, bowler_career_stats])
+@pytest.mark.parametrize("query", [batting_partnerships, batting_scorecards, bowler_career_stats])
 def test_details_are_never_broadcast(tables, query):
     plan = query(*tables)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
@@ -29,3 +29,5 @@ def test_details_are_never_broadcast(tables, query):
 def test_repeated_details_count_once(tables):
     pairs = {tuple(r) for r in batting_partnerships(*tables).collect()}
     assert pairs == {(m, 1, 1, "A", "B", 6, 6, 1) for m in (0, 1)}
+    cards = {(r.match_id, r.batter, r.runs, r.balls, r.how_out) for r in batting_scorecards(*tables).collect()}
+    assert cards == {(m, b, 3, 3, out) for m in (0, 1) for b, out in (("A", "not out"), ("B", "bowled"))}
