@@ -7,6 +7,8 @@ import math
 from pyspark.sql import functions as F
 
 from wicketline.functions.columns import adjusted_ema, is_odi, is_t20, parse_date_text, project_total, ratio
+from wicketline.operators.clean import clean_deliveries
+from wicketline.sources.schemas import DELIVERIES_RAW
 
 
 def test_project_total(spark):
@@ -58,3 +60,11 @@ def test_adjusted_ema_matches_brute_force(spark):
     for g, h in zip(got, history):
         b = brute(h)
         assert (g is None and b is None) or (g is None and not h) or math.isclose(g or 0.0, b or 0.0)
+
+
+def test_cleaning_reads_each_date_once_after_the_exchange(spark):
+    """Reading dates is the dearest part of cleaning, and files may be few."""
+    raw = spark.range(9).selectExpr(*[f"cast(id as {f.dataType.simpleString()}) as {f.name}" for f in DELIVERIES_RAW])
+    plan = clean_deliveries(raw)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(") == 1
+    assert plan.index("regexp_replace(") < plan.index("RepartitionByExpression")
