@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import timeit
 import zlib
 from collections import Counter
 
@@ -10,7 +11,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from wicketline.llm.language import LanguageModel, Sentences, identify_languages, keep_identified
+from wicketline.llm.language import LanguageModel, Sentences, identify_languages, keep_identified, words_and_ends
 from wicketline.llm.language_model import score_documents
 from wicketline.llm.mixing import mix_documents, mix_sizes
 from wicketline.llm.toxicity import ExampleIndex, score_toxicity, text_terms
@@ -60,6 +61,16 @@ def test_languages(spark):
     assert {r.doc_id for r in keep_identified(docs).collect()} == set(range(120)) | {502}
 
 
+def test_words_are_letters_and_found_as_fast_as_by_a_plain_pattern():
+    signs = [chr(i) for i in range(0x3400) if not chr(i).isspace()]
+    assert [words_and_ends(f"a{c}b") for c in signs] == [
+        ["a" + c + "b"] if c.isalpha() else ["a", c, "b"] if c in ".!?" else ["a", "b"] for c in signs
+    ]
+    text, plain = "größer kato miko. " * 5000, re.compile(r"[^\W\d_]+|[.!?\n]")
+    fastest = [min(timeit.repeat(lambda: find(text), number=1, repeat=5)) for find in (words_and_ends, plain.findall)]
+    assert fastest[0] < 4 * fastest[1]
+
+
 def test_texts_stay_if_no_language_can_be_learned(spark):
     held_out = next(i for i in range(100, 200) if zlib.crc32(str(i).encode()) % 5 == 0)
     rows = [(1, "Kato miko", None, "s", None), (2, None, None, "s", None), (3, "12 !", None, "s", None), (held_out, "kelo", "aa", "s", None)]

@@ -34,9 +34,10 @@ TOGETHER = 1_000_000
 LEAST_EVIDENCE = -20.0
 FOLDS, HELD_OUT = 5, 0
 UNKNOWN = "und"
-#: Signs such as a half or a circled two count as word characters, but they are no letters.
-NUMBER_SIGNS = "".join(c for c in map(chr, range(0x110000)) if c.isalnum() and not c.isalpha())
-WORD_OR_END = re.compile(rf"[^\W_{NUMBER_SIGNS}]+|[.!?\n]")
+#: Signs such as a half or a circled two count as word characters, but they are neither letters nor digits.
+NUMBER_SIGNS = frozenset(c for c in map(chr, range(0x110000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+BLANKED = dict.fromkeys(map(ord, NUMBER_SIGNS), " ")
+WORD_OR_END = re.compile(r"[^\W\d_]+|[.!?\n]")
 ENDS = (".", "!", "?", "\n")
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], np.uint64)
 
@@ -61,6 +62,17 @@ def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return (mixed >> np.uint64(64 - FEATURE_BITS)).astype(np.int64), np.concatenate(owners)
 
 
+def words_and_ends(text: str) -> list[str]:
+    """Runs of letters and the signs that end a sentence, in order.
+
+    Number signs are blanked where a text has any: as part of the pattern, which would
+    try hundreds of them at each letter, they take most of the time.
+    """
+    if not text.isascii() and not NUMBER_SIGNS.isdisjoint(text):
+        text = text.translate(BLANKED)
+    return WORD_OR_END.findall(text)
+
+
 class Sentences:
     """Many sentences side by side: first words first, longest sentence first.
 
@@ -181,7 +193,7 @@ class LanguageModel:
     def _label(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         words, sizes = [], []
         for text in texts:
-            found = WORD_OR_END.findall((text or "").lower())
+            found = words_and_ends((text or "").lower())
             words += found
             words.append("\n")
             sizes.append(len(found) + 1)
