@@ -73,14 +73,15 @@ def _rate() -> Column:
 
 
 def _sized(docs: DataFrame) -> DataFrame:
-    return written(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
+    return docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
 
 
 def mix_sizes(docs: DataFrame, **options) -> DataFrame:
     """doc_id, size, source_size, target, taken: one row per row of ``docs``.
 
     A null text has size 0, a null source is a source of its own, and repeated
-    rows are taken alike.  Sources without any word have target 0.
+    rows are taken alike.  Sources without any word have target 0.  Words are counted
+    twice rather than written between, so that rows keep the order of ``docs``.
     """
     sizes = _sized(docs)
     targets = written(source_targets(sizes, **options), "source-targets").withColumnRenamed("source", "of")
