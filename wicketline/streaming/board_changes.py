@@ -83,8 +83,9 @@ def _board_before(spark: SparkSession, state_dir: str, batch: int) -> DataFrame:
 def process_files(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str) -> None:
     """Add the lines of one micro-batch and write what they change."""
     group = F.floor(F.col("poll_id") / POLL_GROUP).cast("long")
-    batch.withColumn("batch", F.lit(batch_id).cast("long")).withColumn("poll_group", group).write.mode("append").partitionBy(
-        "batch", "poll_group").parquet(f"{state_dir}/lines")
+    # Gathered by group: otherwise every task could write a file into every group.
+    batch.withColumn("batch", F.lit(batch_id).cast("long")).withColumn("poll_group", group).repartition(
+        "poll_group").write.mode("append").partitionBy("batch", "poll_group").parquet(f"{state_dir}/lines")
     logged = _read(spark, f"{state_dir}/lines", _LINES).where(F.col("batch") <= batch_id)
     own = logged.where(F.col("batch") == batch_id)
     groups = [r[0] for r in own.select("poll_group").distinct().collect()]

@@ -57,8 +57,9 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_di
     batch replayed after a restart only adds identical rows, which readers
     drop.  Returns the number of poll buckets touched (0 for an empty batch).
     """
+    # Gathered by bucket: otherwise every task would write a file into every bucket.
     lines = L.distinct_lines(batch).withColumn(
-        "pbucket", F.floor(F.col("poll_id") / POLL_BUCKET).cast("long")).persist()
+        "pbucket", F.floor(F.col("poll_id") / POLL_BUCKET).cast("long")).repartition("pbucket").persist()
     try:
         lines.write.mode("append").partitionBy("pbucket").parquet(_log(state_dir, "lines"))
         # Only the bucket numbers reach the driver (for partition pruning);
