@@ -16,6 +16,8 @@ from wicketline.functions.columns import flag_eq, is_odi, is_t20, pair_key, rati
 
 PHASES = ("pp", "mo", "do")
 DEFAULT_CUTS = (6, 15)
+HEADER_COLUMNS = ["date", "match_format", "venue", "city", "batting_team", "bowling_team",
+                  "match_won_by", "toss_winner", "toss_decision"]
 
 
 def match_headers(clean: DataFrame) -> DataFrame:
@@ -24,13 +26,13 @@ def match_headers(clean: DataFrame) -> DataFrame:
     ``team1`` is the batting side of the first delivery by (innings, over,
     ball) and ``team2`` its bowling side.  Labels compare with nulls as 0.
     """
-    first = clean.groupBy("match_id").agg(
-        F.min_by(
-            F.struct("date", "match_format", "venue", "city", "batting_team", "bowling_team",
-                     "match_won_by", "toss_winner", "toss_decision"),
-            F.struct("innings", "over", "ball"),
-        ).alias("_h")
-    )
+    # Taking a struct by order sorts its input, so each innings' few distinct headers are found
+    # by hashing first.  Over and ball share one number, nulls first, as a struct would sort too.
+    over, ball = (F.coalesce(F.col(c), F.lit(-2**31)).cast("long") for c in ("over", "ball"))
+    found = clean.groupBy("match_id", "innings", *HEADER_COLUMNS).agg(
+        F.min(over * 2**32 + (ball + 2**31)).alias("_at"))
+    first = found.groupBy("match_id").agg(
+        F.min_by(F.struct(*HEADER_COLUMNS), F.struct("innings", "_at")).alias("_h"))
     h = first.select("match_id", "_h.*").where(F.col("match_won_by").isNotNull())
     return h.select(
         "match_id", "date", "match_format", "venue", "city",
