@@ -13,8 +13,7 @@ from wicketline.functions.columns import ratio
 from wicketline.operators import players as P
 from wicketline.operators.clean import CLEAN_DELIVERIES_CTE
 from wicketline.operators.requests import roster_members
-from wicketline.operators.scorecards import DETAILS_CTE, distinct_details
-from wicketline.sources.schemas import DELIVERY_KEY
+from wicketline.operators.scorecards import DETAILS_CTE
 
 BOWLERS_WICKETS = ("bowled", "caught", "caught and bowled", "lbw", "stumped", "hit wicket")
 #: First over of the middle and of the death overs.
@@ -32,11 +31,19 @@ def _total(column: str, window: Window) -> Column:
 def bowler_career_stats(clean: DataFrame, details: DataFrame) -> DataFrame:
     """Economy, strike rate and wickets of each bowler before each match.
 
-    Only details of a bowler's wickets are joined, a small share of all.
+    ``clean`` has one row per delivery key.  Overs, not deliveries, are joined to the
+    details: a bit for each ball tells which balls of an over took a wicket.
     """
-    wickets = distinct_details(details.where(F.col("dismissal_kind").isin(*BOWLERS_WICKETS))).select(*DELIVERY_KEY, F.lit(1).alias("_w"))
-    per_match = clean.join(wickets, DELIVERY_KEY, "left").groupBy("match_id", "date", "match_format", "bowler").agg(
-        F.count("*").alias("_balls"), F.sum("runs_total").alias("_runs"), F.count("_w").alias("_wickets"))
+    # 64 balls share a number; a longer over has several.
+    part, bit = F.shiftright("ball", 6).alias("_part"), F.expr("shiftleft(1L, ball & 63)")
+    wickets = details.where(F.col("dismissal_kind").isin(*BOWLERS_WICKETS)).groupBy("match_id", "innings", "over", part).agg(
+        F.bit_or(bit).alias("_fell"))
+    overs = clean.groupBy("match_id", "date", "match_format", "bowler", "innings", "over", part).agg(
+        F.count("*").alias("_balls"), F.sum("runs_total").alias("_runs"), F.bit_or(bit).alias("_bowled"))
+    joined = overs.join(wickets.hint("merge"), ["match_id", "innings", "over", "_part"], "left")
+    per_match = joined.groupBy("match_id", "date", "match_format", "bowler").agg(
+        F.sum("_balls").alias("_balls"), F.sum("_runs").alias("_runs"),
+        F.sum(F.bit_count(F.col("_bowled").bitwiseAND(F.col("_fell")))).alias("_wickets"))
     w = _before("bowler")
     career = per_match.select(
         "match_id", "date", "match_format", "bowler", F.count("*").over(w).cast("int").alias("career_matches"),
