@@ -30,3 +30,22 @@ def test_new_requests_rebuild_nothing(spark, tmp_path):
     spark.range(1).write.parquet(f"{source}/match_requests.parquet")
     assert storage.job_dir(spark, "models", source) == before[0]
     assert storage.job_dir(spark, "forecasts", source, ("match_requests",)) != before[1]
+
+
+def test_many_files_are_listed_without_a_call_for_each(spark, tmp_path, monkeypatch):
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda command, *args, **kwargs: (
+        calls.append(command) or send(command, *args, **kwargs)))
+
+    def calls_for(files: int) -> int:
+        folder = tmp_path / f"{files}" / "deliveries.parquet"
+        (folder / "day=1").mkdir(parents=True)
+        for i in range(files):
+            (folder / "day=1" / f"part-{i}.parquet").write_text(f"{i}")
+        calls.clear()
+        found = storage.source_files(spark, f"file://{tmp_path}/{files}", ("deliveries", "absent"))
+        assert len(found) == files and all(path.endswith(".parquet") and size > 0 for path, size, _ in found)
+        return sum(command.startswith("c\n") for command in calls)  # others only free objects of earlier tests
+
+    assert calls_for(200) < calls_for(2) + 50
