@@ -24,3 +24,9 @@ def test_form_follows_every_earlier_score_of_a_long_career(spark):
     for r in means.select("i", *[adjusted_ema(F.col("h"), a).alias(c) for c, a in (("form", 0.3), ("fast", 0.5), ("slow", 0.1))]).collect():
         assert found[r.i].ema_form == pytest.approx(r.form, abs=1e-9)
         assert found[r.i].form_momentum == pytest.approx(r.fast - r.slow, abs=1e-9)
+
+
+def test_equal_scores_have_no_momentum(spark):
+    rows = [(i, datetime.date(2020, 1, 1 + i), "T20", "A", "X", 61) for i in range(9)]
+    found = with_form(spark.createDataFrame(rows, SCORES)).where("match_id > 0").select("ema_form", "form_momentum").distinct()
+    assert [tuple(r) for r in found.collect()] == [(61.0, 0.0)]
